@@ -67,11 +67,16 @@ def assert_rows_match(actual, expected, ordered: bool = False, places: int = 6):
         assert x == y, f"{x} != {y}"
 
 
+def _loose_key(row):
+    return _key(tuple(float(f"{v:.6g}") if isinstance(v, float) and not math.isnan(v) else v
+                      for v in row))
+
+
 def assert_close_rows(actual, expected, rel: float = 1e-9, ordered: bool = False):
     """Compare row lists allowing a relative tolerance on doubles."""
     if not ordered:
-        actual = sorted(actual, key=lambda r: _key(tuple(v for v in r if not isinstance(v, float))))
-        expected = sorted(expected, key=lambda r: _key(tuple(v for v in r if not isinstance(v, float))))
+        actual = sorted(actual, key=_loose_key)
+        expected = sorted(expected, key=_loose_key)
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for x, y in zip(actual, expected):
         assert len(x) == len(y)
