@@ -168,7 +168,7 @@ def run_load_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VALID_DURATIONS_SQL = """
 SELECT DISTINCT ON (timing_id) * FROM query_timings
-WHERE duration_sec IS NOT NULL AND NOT isnan(duration_sec)
+WHERE duration_sec IS NOT NULL AND NOT isnan(CAST(CAST(duration_sec AS VARCHAR) AS DOUBLE))
 """
 
 LOAD_REPORT_SQL = """
