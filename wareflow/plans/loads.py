@@ -236,6 +236,16 @@ def _wide(spark: SparkSession, name: str, extra: tuple[str, ...] = ()) -> DataFr
     return spark.table(name).select(*tables.WIDE_COLUMNS, *extra)
 
 
+def run_denormalize_left(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale with its dimension attributes (nulls where a key has no match)."""
+    return denormalize(*tables.warehouse_inputs(spark, data_dir), how="left")
+
+
+def run_denormalize_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only sales whose customer, product and date all match."""
+    return denormalize(*tables.warehouse_inputs(spark, data_dir), how="inner")
+
+
 def run_full_load_star(spark: SparkSession, data_dir: str, database: str = wh.DEFAULT_DATABASE,
                        table: str = STAR_TABLE) -> DataFrame:
     """Full load of the star table from a data folder; returns the table read back."""
