@@ -32,7 +32,13 @@ def sample_size(n: int, fraction: float) -> int:
     return int(round(fraction * n))
 
 
-def exact_sample(df: DataFrame, k: int, seed: int, identity_cols: list[str]) -> DataFrame:
+def histogram_buckets(rows: int) -> int:
+    """Buckets for a histogram over ``rows`` rows: about a thousand rows each, within bounds."""
+    return max(1024, min(HISTOGRAM_BUCKETS, rows // 1000))
+
+
+def exact_sample(df: DataFrame, k: int, seed: int, identity_cols: list[str],
+                 rows: int | None = None) -> DataFrame:
     """Exactly ``min(k, rows)`` rows of ``df``, chosen uniformly by ``seed``.
 
     ``identity_cols`` must identify a row (for stored data, its file and
@@ -44,10 +50,11 @@ def exact_sample(df: DataFrame, k: int, seed: int, identity_cols: list[str]) ->
     if k <= 0:
         return units.where(F.lit(False)).select(*cols)
     lo, hi, need = 0, _TOP, k
+    buckets = histogram_buckets(rows if rows is not None else df.count())
     while True:
         in_range = units.where((F.col("_p") >= F.lit(lo)) & _below(hi))
         width = hi - lo
-        bucket_width = max(1, -(-width // HISTOGRAM_BUCKETS))
+        bucket_width = max(1, -(-width // buckets))
         counts = (in_range.groupBy(F.floor((F.col("_p") - F.lit(lo)) / F.lit(bucket_width)).alias("b"))
                   .count().collect())
         counts = sorted((int(r["b"]), int(r["count"])) for r in counts)
@@ -65,6 +72,7 @@ def exact_sample(df: DataFrame, k: int, seed: int, identity_cols: list[str]) ->
         if count == remaining:
             return units.where(_below(new_hi)).select(*cols)
         lo, hi, need = new_lo, new_hi, remaining
+        buckets = histogram_buckets(count)
         if count <= FINAL_ROWS or bucket_width == 1:
             edge = (units.where((F.col("_p") >= F.lit(lo)) & _below(hi))
                     .orderBy("_p", *identity_cols).limit(need))

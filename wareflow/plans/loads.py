@@ -103,8 +103,9 @@ def append_sample(spark: SparkSession, positioned_sales: DataFrame, customers: D
     """
     clock = wh.Stopwatch()
     batch_ts = time.time() if batch_ts is None else batch_ts
-    k = sample_size(positioned_sales.count(), fraction)
-    picked = exact_sample(positioned_sales, k, seed, ["_file", "_row"]).select(*tables.SALE_COLUMNS)
+    n = positioned_sales.count()
+    picked = exact_sample(positioned_sales, sample_size(n, fraction), seed, ["_file", "_row"],
+                          rows=n).select(*tables.SALE_COLUMNS)
     wide = denormalize(picked, customers, products, dates, how="inner")
     rows = append_rows(spark, name, wide, batch_ts)
     return wh.LoadReport("incremental", name, rows, clock.seconds())
@@ -142,11 +143,13 @@ def _denormalize_keep(rows: DataFrame, customers: DataFrame, products: DataFrame
 def latest_versions(sales: DataFrame, revisions: DataFrame) -> DataFrame:
     """The latest version of every sale among the original rows and the revisions.
 
-    Original rows count as version ``update_ts = 0`` (copies once); among
-    equal ``update_ts`` the greater ``rev_id`` wins, and a revision beats
-    an original row.  Columns: the six sale columns, ``update_ts``, ``rev_id``.
+    Original rows count as version ``update_ts = 0``; among equal
+    ``update_ts`` the greater ``rev_id`` wins, and a revision beats an
+    original row.  Copies of an original row are identical, so the one
+    reduction per sale also collapses them.  Columns: the six sale
+    columns, ``update_ts``, ``rev_id``.
     """
-    base = (distinct_rows(sales.select(*tables.SALE_COLUMNS))
+    base = (sales.select(*tables.SALE_COLUMNS)
             .withColumn("update_ts", F.lit(0.0)).withColumn("rev_id", F.lit(None).cast("long")))
     incoming = revisions.select(*tables.SALE_COLUMNS, "update_ts", "rev_id")
     return _latest(base.unionByName(incoming))
@@ -203,12 +206,14 @@ def merge_latest(spark: SparkSession, name: str, revisions: DataFrame, customers
     incoming = _latest(revisions.select(*tables.SALE_COLUMNS, "update_ts", "rev_id"))
     incoming = _denormalize_keep(incoming, customers, products, dates, "left", ("update_ts", "rev_id"))
     touched = incoming.select("sale_id")
-    old = current.join(touched, "sale_id", "left_semi")
-    winners = _latest(old.select(*cols).unionByName(incoming.select(*cols)))
+    old = current.join(touched, "sale_id", "left_semi").persist()
+    winners = _latest(old.select(*cols).unionByName(incoming.select(*cols))).persist()
     affected = sorted({(r[0], r[1]) for r in
                        old.select("year", "month").unionByName(winners.select("year", "month"))
                        .distinct().collect()}, key=lambda p: (p[0] is None, p[0] or 0, p[1] is None, p[1] or 0))
     if not affected:
+        old.unpersist()
+        winners.unpersist()
         return wh.LoadReport("upsert", name, 0, clock.seconds())
     kept = current.where(_partition_filter(affected)).join(touched, "sale_id", "left_anti")
     staging = f"{name}_staging_{uuid.uuid4().hex[:10]}"
@@ -227,6 +232,8 @@ def merge_latest(spark: SparkSession, name: str, revisions: DataFrame, customers
                 spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({_partition_spec(year, month)})")
     finally:
         wh.drop_table(spark, staging)
+        old.unpersist()
+        winners.unpersist()
     return wh.LoadReport("upsert", name, rows, clock.seconds())
 
 

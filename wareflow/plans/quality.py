@@ -127,8 +127,9 @@ def run_exact_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1,
                      seed: int = 42) -> DataFrame:
     """Exactly ``round(fraction * n)`` sale rows, fixed by the seed and the stored rows."""
     positioned = tables.read_with_position(spark, data_dir, "sale_records")
-    k = sample_size(positioned.count(), fraction)
-    return exact_sample(positioned, k, seed, ["_file", "_row"]).select(*tables.SALE_COLUMNS)
+    n = positioned.count()
+    return exact_sample(positioned, sample_size(n, fraction), seed, ["_file", "_row"], rows=n) \
+        .select(*tables.SALE_COLUMNS)
 
 
 def run_csv_roundtrip_sales(spark: SparkSession, data_dir: str) -> DataFrame:
