@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wareflow.functions.numeric import money_literal, zero_money
@@ -83,14 +83,18 @@ def top_year_category(wide: DataFrame, k: int = 10) -> DataFrame:
 def yoy_revenue(wide: DataFrame) -> DataFrame:
     """Revenue change from year Y-1 to Y, for years whose previous year occurs.
 
-    The yearly totals are computed once; the self-join on ``year = prior
-    year + 1`` runs on the tiny aggregated result, so a gap year is
-    absent rather than bridged.
+    The table is scanned once into yearly totals (one row per year).  A
+    range frame of exactly one year back finds year Y-1 among them, so a
+    gap year is absent rather than bridged, and a prior year whose total
+    is null still counts as present.
     """
     totals = (wide.where(F.col("year").isNotNull())
               .groupBy("year").agg(F.sum("amount").cast(MONEY_SUM).alias("total")))
-    prior = totals.select((F.col("year") + 1).alias("year"), F.col("total").alias("prior_total"))
-    return (totals.join(prior, "year", "inner")
+    prior_year = Window.partitionBy(F.lit(0)).orderBy("year").rangeBetween(-1, -1)
+    with_prior = totals.select("year", "total",
+                               F.count(F.lit(1)).over(prior_year).alias("_has_prior"),
+                               F.max("total").over(prior_year).alias("prior_total"))
+    return (with_prior.where(F.col("_has_prior") > 0)
             .select("year", F.col("year").alias("shifted_year"),
                     (F.col("total") - F.col("prior_total")).cast("decimal(23,2)").alias("revenue_delta")))
 
