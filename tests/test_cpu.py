@@ -1,4 +1,4 @@
-"""CPU counters and saved replies, against brute-force references and hand cases."""
+"""CPU counters and saved replies, against brute-force DuckDB statements and hand cases."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ def rows(df):
     (replies.run_range_reply_flatten, replies.RANGE_REPLY_FLATTEN_SQL, MEDIUM),
     (replies.run_reply_cpu_mean, replies.REPLY_CPU_MEAN_SQL, MEDIUM),
 ], ids=lambda v: getattr(v, "__name__", "x"))
-def test_matches_reference(spark, job, sql, data):
+def test_matches_duckdb(spark, job, sql, data):
     assert_close_rows(rows(job(spark, data)), duck_rows(sql, data), rel=1e-9)
 
 

@@ -104,7 +104,7 @@ def test_upsert_moves_sale_and_drops_empty_partition(spark):
     assert spark.table(current).where("sale_id = 1").first()["year"] == 2019
 
 
-def test_incremental_upsert_matches_reference(spark):
+def test_incremental_upsert_matches_duckdb(spark):
     first = rows(loads.run_incremental_upsert(spark, MEDIUM))
     assert_close_rows(first, duck_rows(loads.INCREMENTAL_UPSERT_SQL, MEDIUM))
     name = f"{wh.DEFAULT_DATABASE}.{loads.CURRENT_TABLE}"
@@ -113,7 +113,7 @@ def test_incremental_upsert_matches_reference(spark):
     assert_close_rows(rows(spark.table(name).drop("rev_id").select(*tables.WIDE_COLUMNS, "update_ts")), first)
 
 
-def test_revision_append_matches_reference(spark):
+def test_revision_append_matches_duckdb(spark):
     out = loads.run_revision_append(spark, SMALL)
     assert_close_rows(rows(out), duck_rows(loads.REVISION_APPEND_SQL, SMALL))
 

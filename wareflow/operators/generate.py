@@ -3,7 +3,7 @@
 Every random value is a hash of ``(seed, tag, key)`` (see
 :mod:`wareflow.functions.hashing`), so the same seed yields the same rows
 on any cluster and any number of partitions, and each table is generated
-in parallel from ``spark.range`` without a driver-side loop.
+in parallel from ``spark.range`` without a loop in the calling process.
 """
 
 from __future__ import annotations

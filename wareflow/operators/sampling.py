@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wareflow.functions.hashing import uniform_bits
 
-# Buckets per histogram pass; the driver receives at most this many counts.
+# Buckets per histogram pass; the calling process receives at most this many counts.
 HISTOGRAM_BUCKETS = 1 << 18
 # A boundary bucket at most this large is finished with an ordered limit.
 FINAL_ROWS = 200_000

@@ -91,7 +91,7 @@ def run_cpu_during_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return cpu_during_loads(tables.read_input(spark, data_dir, "load_runs"), samples(spark, data_dir))
 
 
-# DuckDB reference SQL.  Parquet statistics carry no NaN count, and DuckDB's
+# Expected results as DuckDB SQL.  Parquet statistics carry no NaN count, and DuckDB's
 # statistics propagation then drops a NaN test on a scanned column; testing
 # the value after a round trip through text keeps the test honest.
 CLEAN_SAMPLES_SQL = """
@@ -123,7 +123,7 @@ FROM p WHERE ts - pts > 300
 
 
 def utilisation_by_step_sql(start: str, end: str, step: int = 30) -> str:
-    """Brute-force reference: for every step, the last two samples in the lookback."""
+    """Brute-force DuckDB statement: for every step, the last two samples in the lookback."""
     return f"""
 WITH s AS (SELECT * FROM ({CLEAN_SAMPLES_SQL}) c WHERE mode = 'idle'),
 steps AS (SELECT * FROM range({start}, ({end}) + 1, {step}) r(t)),

@@ -7,7 +7,7 @@
 * :func:`star_evaluation` is the one-scale evaluation of the star table.
 * :func:`benchmark_log` times every suite query repeatedly.
 
-Durations are wall times of Spark actions measured on the driver; the
+Durations are wall times of Spark actions measured by the calling process; the
 actions themselves run on the cluster.
 """
 

@@ -217,7 +217,7 @@ def run_top_customers_by_revenue(spark: SparkSession, data_dir: str, k: int = 10
             .orderBy(F.desc_nulls_last("revenue"), F.asc("customer_id")))
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------- expected results as DuckDB SQL
 # Each statement reads the raw tables registered as views under their names.
 
 WIDE_TABLE_SQL = """
