@@ -41,17 +41,24 @@ def late_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def batch_summary(revisions: DataFrame, sales: DataFrame) -> DataFrame:
-    """Per batch: rows, distinct sales, sales new to the warehouse, change-time range."""
-    known = sales.select("sale_id").withColumn("_known", F.lit(True))
+    """Per batch: rows, distinct sales, sales new to the warehouse, change-time range.
+
+    Revisions are first reduced to one row per (batch, sale); new sales are
+    found with an anti-join against the sales ids, which never needs the
+    sales table de-duplicated.
+    """
     per_sale = (revisions.groupBy("batch_no", "sale_id")
                 .agg(F.count(F.lit(1)).alias("_n"), F.min("update_ts").alias("_min"),
                      F.max("update_ts").alias("_max")))
-    flagged = per_sale.join(known.dropDuplicates(["sale_id"]), "sale_id", "left")
-    return (flagged.groupBy("batch_no")
-            .agg(F.sum("_n").cast("long").alias("n_rows"),
-                 F.count(F.lit(1)).alias("n_sales"),
-                 F.count(F.when(F.col("_known").isNull(), F.lit(1))).alias("n_new_sales"),
-                 F.min("_min").alias("min_update_ts"), F.max("_max").alias("max_update_ts")))
+    totals = per_sale.groupBy("batch_no").agg(
+        F.sum("_n").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_sales"),
+        F.min("_min").alias("min_update_ts"), F.max("_max").alias("max_update_ts"))
+    new = (per_sale.select("batch_no", "sale_id").join(sales.select("sale_id"), "sale_id", "left_anti")
+           .groupBy("batch_no").agg(F.count(F.lit(1)).alias("n_new_sales")))
+    return (totals.join(new, "batch_no", "left")
+            .select("batch_no", "n_rows", "n_sales",
+                    F.coalesce("n_new_sales", F.lit(0)).cast("long").alias("n_new_sales"),
+                    "min_update_ts", "max_update_ts"))
 
 
 def _revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,10 @@ def build_session(master: str | None = None, app_name: str = "wareflow",
     conf = dict(RECOMMENDED_CONF)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
+    # Streaming state (every sale id seen, recent counter samples) lives in
+    # RocksDB, which keeps large state off the JVM heap.
+    conf["spark.sql.streaming.stateStore.providerClass"] = (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
