@@ -76,3 +76,17 @@ def test_csv_fails_on_malformed_field(spark, tmp_path):
         "sale_id,customer_id,product_id,date_id,quantity,amount\n1,2,3,4,x,10.00\n")
     with pytest.raises(Exception):
         csv_files.read_csv(spark, str(path), tables.SALES_SCHEMA).collect()
+
+
+def test_hot_key_shares_match_duckdb(spark):
+    assert_close_rows(rows(quality.run_hot_key_shares(spark, MEDIUM)),
+                      duck_rows(quality.HOT_KEY_SHARES_SQL, MEDIUM), rel=1e-9)
+
+
+def test_partition_file_report_covers_every_row(spark):
+    from wareflow.plans import loads
+
+    report = loads.run_partition_file_report(spark, MEDIUM).collect()
+    assert sum(r["n_rows"] for r in report) == spark.read.parquet(
+        tables.table_path(MEDIUM, "sale_records")).count()
+    assert all(r["n_files"] >= 1 and r["n_bytes"] > 0 for r in report)

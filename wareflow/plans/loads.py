@@ -253,6 +253,30 @@ def run_denormalize_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     return denormalize(*tables.warehouse_inputs(spark, data_dir), how="inner")
 
 
+def partition_file_report(spark: SparkSession, name: str) -> DataFrame:
+    """Files, rows and bytes per (year, month) partition of a stored wide table.
+
+    Reads only file metadata columns, so it checks how clustered writes laid
+    the table out without decoding any data column.
+    """
+    table = spark.table(name)
+    per_file = (table.select("year", "month", table["_metadata.file_path"].alias("_file"),
+                             table["_metadata.file_size"].alias("_size"))
+                .groupBy("year", "month", "_file").agg(F.count(F.lit(1)).alias("_rows"), F.max("_size").alias("_size")))
+    return (per_file.groupBy("year", "month")
+            .agg(F.count(F.lit(1)).alias("n_files"), F.sum("_rows").cast("long").alias("n_rows"),
+                 F.sum("_size").cast("long").alias("n_bytes"))
+            .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month")))
+
+
+def run_partition_file_report(spark: SparkSession, data_dir: str,
+                              database: str = wh.DEFAULT_DATABASE) -> DataFrame:
+    """Rebuild the month-partitioned wide table, then report its file layout."""
+    rebuild_by_month(spark, *tables.warehouse_inputs(spark, data_dir), database=database,
+                     table="layout_report_sales")
+    return partition_file_report(spark, wh.qualified(database, "layout_report_sales"))
+
+
 def run_full_load_star(spark: SparkSession, data_dir: str, database: str = wh.DEFAULT_DATABASE,
                        table: str = STAR_TABLE) -> DataFrame:
     """Full load of the star table from a data folder; returns the table read back."""

@@ -185,3 +185,43 @@ FROM sale_records
 CSV_ROUNDTRIP_SALES_SQL = "SELECT * FROM sale_records"
 
 CSV_EXPORT_CUSTOMERS_SQL = "SELECT * FROM customer_dim"
+
+
+def hot_key_shares(sales: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` keys with the most sale rows for each foreign key, with their share.
+
+    One scan feeds all three keys; per-key counts are partial aggregations,
+    and each top-k is a distributed ordered limit, never a window over all
+    keys of a kind.
+    """
+    entries = F.array(*[F.struct(F.lit(name).alias("key_name"), F.col(col).alias("key_value"))
+                        for name, col in [("customer", "customer_id"), ("product", "product_id"),
+                                          ("date", "date_id")]])
+    counts = (sales.select(F.explode(entries).alias("e")).select("e.*")
+              .where(F.col("key_value").isNotNull())
+              .groupBy("key_name", "key_value").agg(F.count(F.lit(1)).alias("n_rows")))
+    total = sales.agg(F.count(F.lit(1)).alias("_total"))
+    tops = None
+    for name in ["customer", "product", "date"]:
+        top = (counts.where(F.col("key_name") == name)
+               .orderBy(F.desc("n_rows"), F.asc("key_value")).limit(k))
+        tops = top if tops is None else tops.unionByName(top)
+    return (tops.crossJoin(F.broadcast(total))
+            .select("key_name", "key_value", "n_rows", (F.col("n_rows") / F.col("_total")).alias("share")))
+
+
+def run_hot_key_shares(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return hot_key_shares(tables.sales(spark, data_dir), k)
+
+
+HOT_KEY_SHARES_SQL = """
+WITH k AS (
+  SELECT 'customer' AS key_name, customer_id AS key_value FROM sale_records
+  UNION ALL SELECT 'product', product_id FROM sale_records
+  UNION ALL SELECT 'date', date_id FROM sale_records),
+c AS (SELECT key_name, key_value, count(*) AS n_rows FROM k WHERE key_value IS NOT NULL
+      GROUP BY key_name, key_value),
+r AS (SELECT *, row_number() OVER (PARTITION BY key_name ORDER BY n_rows DESC, key_value) AS rn FROM c)
+SELECT key_name, key_value, n_rows, n_rows / (SELECT count(*) FROM sale_records) AS share
+FROM r WHERE rn <= 10
+"""
