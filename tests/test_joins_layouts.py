@@ -85,3 +85,25 @@ def test_unknown_size_label_is_rejected():
         generate.label_size(5)
     assert generate.label_size(10) == 50_000_000
     assert generate.CALENDAR_END - generate.CALENDAR_START == datetime.timedelta(days=2921)
+
+
+def test_join_on_differently_named_keys_and_literal_tables(spark):
+    from wareflow.operators.joins import join_on_keys, prefixed
+
+    facts = tables.literal_table(spark, [(1, 10), (2, 20), (3, 99)], "sale_id long, cust long")
+    dim = tables.literal_table(spark, [(10, "a"), (20, "b")], "customer_id long, name string", view="dim_view")
+    got = sorted(rows(join_on_keys(facts, dim, "cust", "customer_id")))
+    assert got == [(1, 10, "a"), (2, 20, "b")]
+    assert len(rows(join_on_keys(facts, dim, "cust", "customer_id", "left"))) == 3
+    assert spark.table("dim_view").count() == 2
+    assert prefixed(dim, "customer_", keep=("customer_id",)).columns == ["customer_id", "customer_name"]
+
+
+def test_truncate_keeps_schema(spark):
+    from wareflow.plans import warehouse as wh
+    sales, customers, products, dates = tables.warehouse_inputs(spark, SMALL)
+    loads.full_load(spark, sales, customers, products, dates, table="truncated_star")
+    name = f"{wh.DEFAULT_DATABASE}.truncated_star"
+    assert wh.truncate_if_exists(spark, name)
+    assert spark.table(name).count() == 0 and spark.table(name).columns[-1] == "year"
+    assert not wh.truncate_if_exists(spark, f"{wh.DEFAULT_DATABASE}.no_such_table")

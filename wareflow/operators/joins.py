@@ -130,6 +130,14 @@ def denormalize(sales: DataFrame, customers: DataFrame, products: DataFrame,
     return wide.select(*WIDE_COLUMNS)
 
 
+def join_on_keys(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
+                 how: str = "inner") -> DataFrame:
+    """Join on differently named keys and keep only the fact's key column."""
+    small = checked_broadcast(dim)
+    side = small if small is not None else dim
+    return fact.join(side, fact[fact_key] == side[dim_key], how).drop(side[dim_key])
+
+
 def prefixed(df: DataFrame, prefix: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Prefix every column name except the join keys in ``keep``."""
     return df.withColumnsRenamed({c: prefix + c for c in df.columns if c not in keep})

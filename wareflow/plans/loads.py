@@ -43,15 +43,17 @@ def full_load(spark: SparkSession, sales: DataFrame, customers: DataFrame, produ
     """Replace the star table's contents with the inner-joined sales.
 
     Inputs are validated before the target is touched, so a bad input
-    leaves the table as it was.  The overwrite is static: partitions
-    absent from the new data disappear too.  If the table has gained an
-    ``update_ts`` column it is kept and filled with 0.
+    leaves the table as it was.  The table is then emptied (schema kept)
+    and refilled with a static overwrite, so partitions absent from the
+    new data disappear too.  If the table has gained an ``update_ts``
+    column it is kept and filled with 0.
     """
     clock = wh.Stopwatch()
     sales, customers, products, dates = _validated(sales, customers, products, dates)
     wh.ensure_database(spark, database)
     name = wh.qualified(database, table)
-    wh.create_wide_table(spark, name, ["year"])
+    if not wh.truncate_if_exists(spark, name):
+        wh.create_wide_table(spark, name, ["year"])
     wide = denormalize(sales, customers, products, dates, how="inner")
     target_cols = spark.table(name).columns
     if "update_ts" in target_cols:

@@ -60,6 +60,14 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def truncate_if_exists(spark: SparkSession, name: str) -> bool:
+    """Empty a table, keeping its schema and partitioning; a no-op when it is absent."""
+    if not spark.catalog.tableExists(name):
+        return False
+    spark.sql(f"TRUNCATE TABLE {name}")
+    return True
+
+
 def has_column(spark: SparkSession, name: str, column: str) -> bool:
     return column in spark.table(name).columns
 

@@ -160,6 +160,15 @@ def require_columns(df: DataFrame, expected: T.StructType, what: str = "input")
     return df.select(*[field.name for field in expected.fields])
 
 
+def literal_table(spark: SparkSession, rows: list[tuple], schema: T.StructType | str,
+                  view: str | None = None) -> DataFrame:
+    """A small table from literal rows, optionally registered as a temporary view."""
+    df = spark.createDataFrame(rows, schema)
+    if view:
+        df.createOrReplaceTempView(view)
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
