@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wareflow.functions.numeric import round_half_away
 from wareflow.functions.scoring import absolute_score, throughput_gbh
@@ -27,6 +28,9 @@ from wareflow.plans import warehouse as wh
 from wareflow.sources import csv_files, history, tables
 
 DATASET_TABLES = ["sales", "customers", "products", "dates"]
+BENCHMARK_LOG_SCHEMA = T.StructType([
+    T.StructField("type", T.StringType()), T.StructField("query_no", T.IntegerType()),
+    T.StructField("repeat_no", T.IntegerType()), T.StructField("duration_sec", T.DoubleType())])
 DATASET_SCHEMAS = {"sales": tables.SALES_SCHEMA, "customers": tables.CUSTOMERS_SCHEMA,
                    "products": tables.PRODUCTS_SCHEMA, "dates": tables.DATES_SCHEMA}
 
@@ -178,4 +182,8 @@ def run_query_benchmark_log(spark: SparkSession, data_dir: str, repeats: int = 2
     loads.rebuild_by_month(spark, *tables.warehouse_inputs(spark, data_dir), database=database,
                            table="benchmark_sales")
     wide = spark.table(wh.qualified(database, "benchmark_sales"))
-    return benchmark_log(spark, wide, repeats, run_scratch(spark, "benchmark-log"))
+    folder = run_scratch(spark, "benchmark-log")
+    log = benchmark_log(spark, wide, repeats, f"{folder}/log")
+    csv_files.write_csv(latency_summary(csv_files.read_csv(spark, f"{folder}/log", BENCHMARK_LOG_SCHEMA)),
+                        f"{folder}/summary")
+    return log
