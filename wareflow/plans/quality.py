@@ -190,21 +190,16 @@ CSV_EXPORT_CUSTOMERS_SQL = "SELECT * FROM customer_dim"
 def hot_key_shares(sales: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` keys with the most sale rows for each foreign key, with their share.
 
-    One scan feeds all three keys; per-key counts are partial aggregations,
-    and each top-k is a distributed ordered limit, never a window over all
-    keys of a kind.
+    Each key kind is counted from a scan of its one column (partial
+    aggregation, so a hot key is combined in every task), and each top-k is
+    a distributed ordered limit, never a window over all keys of a kind.
     """
-    entries = F.array(*[F.struct(F.lit(name).alias("key_name"), F.col(col).alias("key_value"))
-                        for name, col in [("customer", "customer_id"), ("product", "product_id"),
-                                          ("date", "date_id")]])
-    counts = (sales.select(F.explode(entries).alias("e")).select("e.*")
-              .where(F.col("key_value").isNotNull())
-              .groupBy("key_name", "key_value").agg(F.count(F.lit(1)).alias("n_rows")))
     total = sales.agg(F.count(F.lit(1)).alias("_total"))
     tops = None
-    for name in ["customer", "product", "date"]:
-        top = (counts.where(F.col("key_name") == name)
-               .orderBy(F.desc("n_rows"), F.asc("key_value")).limit(k))
+    for name, col in [("customer", "customer_id"), ("product", "product_id"), ("date", "date_id")]:
+        top = (sales.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
+               .orderBy(F.desc("n_rows"), F.asc(col)).limit(k)
+               .select(F.lit(name).alias("key_name"), F.col(col).alias("key_value"), "n_rows"))
         tops = top if tops is None else tops.unionByName(top)
     return (tops.crossJoin(F.broadcast(total))
             .select("key_name", "key_value", "n_rows", (F.col("n_rows") / F.col("_total")).alias("share")))

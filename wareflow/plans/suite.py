@@ -212,7 +212,10 @@ def run_top_customers_by_revenue(spark: SparkSession, data_dir: str, k: int = 10
                          F.sum("amount").cast(MONEY_SUM).alias("revenue")))
     top = (per_customer.orderBy(F.desc_nulls_last("revenue"), F.asc("customer_id")).limit(k))
     names = tables.customers(spark, data_dir).select("customer_id", "customer_name")
-    return (top.join(names, "customer_id", "left")
+    # The k winners are broadcast into a scan of the customer dimension, so
+    # the dimension is never shuffled to name k rows.
+    found = names.join(F.broadcast(top.select("customer_id")), "customer_id", "inner")
+    return (top.join(found, "customer_id", "left")
             .select("customer_id", "customer_name", "n_sales", "revenue")
             .orderBy(F.desc_nulls_last("revenue"), F.asc("customer_id")))
 
