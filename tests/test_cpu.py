@@ -57,3 +57,10 @@ def test_cpu_during_loads_counts_steps(spark):
     assert len(out) == runs.where("status = 'ok' AND etl_sec > 0").count()
     assert any(r["n_steps"] > 0 for r in out)
     assert all((r["cpu_util"] is None) == (r["n_steps"] == 0) for r in out)
+
+
+def test_cpu_during_loads_matches_brute_force(spark):
+    from tests.conftest import DATA_ROOT
+    data = f"{DATA_ROOT}/sf0.01"
+    assert_close_rows(rows(cpu.run_cpu_during_loads(spark, data)), duck_rows(cpu.CPU_DURING_LOADS_SQL, data),
+                      rel=1e-9)

@@ -150,3 +150,19 @@ SELECT instance, count(*) AS n_steps, avg(cpu_util) AS cpu_util FROM ({utilisati
 """
 
 CPU_FIRST_INSTANCE_SQL = f"SELECT * FROM ({CPU_UTILISATION_SQL}) c ORDER BY instance LIMIT 1"
+
+CPU_DURING_LOADS_SQL = f"""
+WITH g AS ({utilisation_by_step_sql(
+    "(SELECT CAST(floor(min(ts) / 30) * 30 AS BIGINT) FROM cpu_counters)",
+    "(SELECT max(ts) + 300 FROM cpu_counters)")}),
+r AS (SELECT run_id, instance, epoch_us(started_at) / 1e6 AS s, etl_sec FROM load_runs
+      WHERE status = 'ok' AND etl_sec > 0),
+st AS (SELECT r.run_id, r.instance, t.step_ts
+       FROM r, LATERAL (SELECT unnest(range(CAST(ceil(r.s / 30) * 30 AS BIGINT),
+                                            CAST(floor((r.s + r.etl_sec) / 30) * 30 AS BIGINT) + 1, 30))
+                        AS step_ts) t)
+SELECT r.run_id, r.instance, count(g.cpu_util) AS n_steps, avg(g.cpu_util) AS cpu_util
+FROM r LEFT JOIN st ON r.run_id = st.run_id
+       LEFT JOIN g ON g.instance = st.instance AND g.step_ts = st.step_ts
+GROUP BY r.run_id, r.instance
+"""

@@ -166,7 +166,9 @@ def cpu_utilisation(spark: SparkSession, data_dir: str, out_path: str, checkpoin
     Repeats are dropped within the lateness window (state stays bounded);
     the sample store is deduplicated again when read, so a repeat arriving
     later is still counted once.  For each micro-batch, the hours whose
-    steps its samples can change are recomputed from the store.
+    steps its samples can change are recomputed from the store, which is
+    partitioned by hour so that only those hours (and the lookback before
+    them) are read.
     """
     store = f"{out_path}/samples"
     steps_path = f"{out_path}/steps"
@@ -183,14 +185,17 @@ def cpu_utilisation(spark: SparkSession, data_dir: str, out_path: str, checkpoin
             span = batch.agg(F.min("ts"), F.max("ts")).first()
             if span[0] is None:
                 return
-            batch.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+            (batch.withColumn("hour", F.floor(F.col("ts") / HOUR).cast("long"))
+             .write.mode("overwrite").partitionBy("hour").parquet(f"{store}/batch={batch_id}"))
             first_hour = max(start, span[0]) // HOUR
             last_hour = min(end, span[1] + ctr.LOOKBACK_SEC) // HOUR
             if first_hour > last_hour:
                 return
             lo, hi = first_hour * HOUR, (last_hour + 1) * HOUR - 1
+            stored = spark.read.parquet(store).where(
+                F.col("hour").between((lo - ctr.LOOKBACK_SEC) // HOUR, hi // HOUR))
             samples = ctr.clean_samples(
-                spark.read.parquet(store).where((F.col("ts") > lo - ctr.LOOKBACK_SEC) & (F.col("ts") <= hi)))
+                stored.where((F.col("ts") > lo - ctr.LOOKBACK_SEC) & (F.col("ts") <= hi)))
             grid_lo = start + -(-(max(lo, start) - start) // step) * step
             steps = (ctr.utilisation_by_step(samples, grid_lo, min(hi, end), step)
                      .withColumn("hour", F.floor(F.col("step_ts") / HOUR).cast("long")))
