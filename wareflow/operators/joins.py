@@ -107,8 +107,9 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
     small = checked_broadcast(dim, max_broadcast_rows)
     if small is not None:
         return fact.join(small, key, how)
+    salt_from = ["sale_id"] if "sale_id" in fact.columns else None
     return salted_join(fact, dim, key, how, hot_keys(fact, key, hot_share),
-                       salt_buckets=salt_buckets)
+                       salt_buckets=salt_buckets, salt_from=salt_from)
 
 
 def denormalize(sales: DataFrame, customers: DataFrame, products: DataFrame,

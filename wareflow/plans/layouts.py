@@ -187,3 +187,14 @@ SELECT l.layout, y.* FROM (VALUES ('star'), ('snowflake'), ('normalized')) l(lay
 
 STORE_SNOWFLAKE_SQL = loads.REBUILD_BY_MONTH_SQL
 STORE_NORMALIZED_SQL = loads.REBUILD_BY_MONTH_SQL
+
+QUERY_SUITE_RESULTS_SQL = f"""
+SELECT 1 AS query_no, 'sales_count' AS name, 'simple' AS type, CAST(1 AS BIGINT) AS n_result_rows
+UNION ALL SELECT 2, 'year_revenue', 'simple', 1
+UNION ALL SELECT 3, 'max_sale', 'simple', 1
+UNION ALL SELECT 4, 'category_revenue', 'medium', (SELECT count(*) FROM ({suite.CATEGORY_REVENUE_SQL}) q)
+UNION ALL SELECT 5, 'monthly_revenue', 'medium', (SELECT count(*) FROM ({suite.MONTHLY_REVENUE_SQL}) q)
+UNION ALL SELECT 6, 'high_value_cities', 'medium', (SELECT count(*) FROM ({suite.HIGH_VALUE_CITIES_SQL}) q)
+UNION ALL SELECT 7, 'top_year_category', 'complex', (SELECT count(*) FROM ({suite.TOP_YEAR_CATEGORY_SQL}) q)
+UNION ALL SELECT 8, 'yoy_revenue', 'complex', (SELECT count(*) FROM ({suite.YOY_REVENUE_SQL}) q)
+"""
