@@ -91,14 +91,13 @@ def layout_measurements(runs: DataFrame, timings: DataFrame) -> DataFrame:
 def efficiency_relative(measurements: DataFrame) -> DataFrame:
     """Relative score per layout: the weighted score divided by the best layout's.
 
-    The maximum is a one-row aggregate joined back to every layout.
+    The best score is one scalar, computed first and applied as a literal.
     """
     raw = measurements.withColumn("_raw", relative_raw_score(F.col("etl_time"), F.col("query_time"),
                                                              F.col("throughput")))
-    best = raw.agg(F.max("_raw").alias("_best"))
-    return (raw.crossJoin(F.broadcast(best))
-            .select("schema", "etl_time", "query_time", "throughput",
-                    (F.col("_raw") / F.col("_best")).alias("e_relative")))
+    best = raw.agg(F.max("_raw")).first()[0]
+    relative = F.col("_raw") / F.lit(best) if best is not None else F.lit(None).cast("double")
+    return raw.select("schema", "etl_time", "query_time", "throughput", relative.alias("e_relative"))
 
 
 def layout_comparison(history: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -194,15 +194,15 @@ def hot_key_shares(sales: DataFrame, k: int = 10) -> DataFrame:
     aggregation, so a hot key is combined in every task), and each top-k is
     a distributed ordered limit, never a window over all keys of a kind.
     """
-    total = sales.agg(F.count(F.lit(1)).alias("_total"))
+    total = sales.count()
     tops = None
     for name, col in [("customer", "customer_id"), ("product", "product_id"), ("date", "date_id")]:
         top = (sales.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
                .orderBy(F.desc("n_rows"), F.asc(col)).limit(k)
                .select(F.lit(name).alias("key_name"), F.col(col).alias("key_value"), "n_rows"))
         tops = top if tops is None else tops.unionByName(top)
-    return (tops.crossJoin(F.broadcast(total))
-            .select("key_name", "key_value", "n_rows", (F.col("n_rows") / F.col("_total")).alias("share")))
+    return tops.select("key_name", "key_value", "n_rows",
+                       (F.col("n_rows") / F.lit(float(max(total, 1)))).alias("share"))
 
 
 def run_hot_key_shares(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
