@@ -64,3 +64,15 @@ def test_smoke_table_recreates(spark):
     rows = spark.createDataFrame([(1,), (2,)], "x long")
     assert sorted(r[0] for r in experiments.smoke_check(spark, rows).collect()) == [1, 2]
     assert sorted(r[0] for r in experiments.smoke_check(spark, rows).collect()) == [1, 2]
+
+
+def test_csv_dataset_round_trip(spark, tmp_path):
+    path = str(tmp_path / "csv")
+    counts = {r[0]: r[1] for r in experiments.materialize_dataset(spark, path, 1, n_sales=2000,
+                                                                  file_format="csv").collect()}
+    assert counts == {"sales": 2000, "customers": 2, "products": 10_000, "dates": 2922}
+    data = experiments.read_dataset(spark, path, "csv")
+    parquet = experiments.materialize_dataset(spark, str(tmp_path / "pq"), 1, n_sales=2000)
+    assert parquet.count() == 4
+    same = experiments.read_dataset(spark, str(tmp_path / "pq"))
+    assert sorted(tuple(r) for r in data.sales.collect()) == sorted(tuple(r) for r in same.sales.collect())

@@ -48,23 +48,34 @@ class DataSet:
 
 
 def materialize_dataset(spark: SparkSession, path: str, scale_gb: int, n_sales: int | None = None,
-                        seed: int = 7) -> DataFrame:
+                        seed: int = 7, file_format: str = "parquet") -> DataFrame:
     """Write the generated data set of a size label below ``path`` unless it exists.
 
     ``n_sales`` overrides the label's sales count (the label is still
-    checked).  Tables already present are left untouched.  Returns one row
-    per table with its stored row count.
+    checked).  Tables already present are left untouched.  ``file_format``
+    is ``parquet`` or ``csv`` (header line, quotes doubled).  Returns one
+    row per table with its stored row count.
     """
     label_sales = generate.label_size(scale_gb)
     n = label_sales if n_sales is None else n_sales
     frames = generate.dataset(spark, n, seed)
     for name in DATASET_TABLES:
-        frames[name].write.mode("ignore").parquet(f"{path}/{name}")
-    rows = [(name, spark.read.parquet(f"{path}/{name}").count()) for name in DATASET_TABLES]
+        target = f"{path}/{name}"
+        if file_format == "csv":
+            if not history.path_exists(spark, target):
+                csv_files.write_csv(frames[name], target)
+        else:
+            frames[name].write.mode("ignore").parquet(target)
+    data = read_dataset(spark, path, file_format)
+    rows = [(name, df.count()) for name, df in zip(DATASET_TABLES, data.frames())]
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
 
 
-def read_dataset(spark: SparkSession, path: str) -> DataSet:
+def read_dataset(spark: SparkSession, path: str, file_format: str = "parquet") -> DataSet:
+    """The four tables of a stored data set, checked against their declared schemas."""
+    if file_format == "csv":
+        return DataSet(*[csv_files.read_csv(spark, f"{path}/{name}", DATASET_SCHEMAS[name])
+                         for name in DATASET_TABLES])
     return DataSet(*[tables.require_columns(spark.read.parquet(f"{path}/{name}"), DATASET_SCHEMAS[name], name)
                      for name in DATASET_TABLES])
 

@@ -7,22 +7,27 @@ earlier rows are never rewritten.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 HISTORY_SCHEMA = ("run_id long, scale_gb int, schema string, etl_sec double, throughput_gbh double, "
                   "query_sec double, e_score double")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists (a missing path fails analysis with PATH_NOT_FOUND)."""
+    try:
+        spark.read.format("text").load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
 
 
 def read_history(spark: SparkSession, path: str, schema: str = HISTORY_SCHEMA) -> DataFrame:
     """The history at ``path``; an empty table when there is none yet."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).json(path)
 

@@ -32,21 +32,21 @@ from wareflow.sources import tables
 HOUR = 3600
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+def _is_folder(batch: DataFrame, path: str) -> bool:
+    """Whether a table read from ``path`` is a folder of files rather than one file."""
+    files = batch.inputFiles()
+    return not (len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1]))
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream an input table (a Parquet folder, or one file of the data folder)."""
     path = tables.table_path(data_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    batch = spark.read.parquet(path)
+    reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_dir(spark, path):
+    if _is_folder(batch, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
