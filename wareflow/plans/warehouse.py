@@ -15,7 +15,6 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wareflow.functions.scoring import throughput_gbh
 from wareflow.session import warehouse_root
 from wareflow.sources.tables import WIDE_SCHEMA
 
@@ -149,13 +148,3 @@ class Stopwatch:
 
     def seconds(self) -> float:
         return time.perf_counter() - self.start
-
-
-def report_frame(spark: SparkSession, reports: list[LoadReport]) -> DataFrame:
-    """Load reports as a DataFrame (the load log)."""
-    rows = [(r.load_type, r.table, r.scale_gb, r.schema, r.rows_loaded, r.duration_sec)
-            for r in reports]
-    df = spark.createDataFrame(rows, "load_type string, table string, scale_gb int, schema string, "
-                                     "rows_loaded bigint, etl_sec double")
-    return df.withColumn("throughput_gbh", F.round(throughput_gbh(F.col("scale_gb"), F.col("etl_sec")), 1)) \
-             .withColumn("duration_sec", F.round("etl_sec", 1))

@@ -47,19 +47,6 @@ def build_session(master: str | None = None, app_name: str = "wareflow",
     return builder.getOrCreate()
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings that matter to the jobs' plans.
-
-    Only session-scoped SQL settings are touched; anything the operator
-    of the cluster set explicitly for AQE is left alone.
-    """
-    for key, value in RECOMMENDED_CONF.items():
-        if key == "spark.sql.parquet.compression.codec":
-            continue
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
