@@ -121,13 +121,17 @@ def denormalize(sales: DataFrame, customers: DataFrame, products: DataFrame,
     attributes); ``how="inner"`` keeps only sales whose three keys all
     match.  Dimensions must be unique on their key, so a left join
     preserves the fact row count and every amount.
+
+    The customer dimension grows with the data and is the one that may
+    need a shuffle join, so it is joined first: the shuffle then carries
+    only the sale columns, not attributes added by the other joins.
     """
-    wide = join_dimension(sales, dates.select("date_id", "year", "month"), "date_id", how,
-                          max_broadcast_rows)
+    wide = join_dimension(sales, customers.select("customer_id", "customer_name", "customer_city"),
+                          "customer_id", how, max_broadcast_rows)
     wide = join_dimension(wide, products.select("product_id", "product_category"), "product_id",
                           how, max_broadcast_rows)
-    wide = join_dimension(wide, customers.select("customer_id", "customer_name", "customer_city"),
-                          "customer_id", how, max_broadcast_rows)
+    wide = join_dimension(wide, dates.select("date_id", "year", "month"), "date_id", how,
+                          max_broadcast_rows)
     return wide.select(*WIDE_COLUMNS)
 
 

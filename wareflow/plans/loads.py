@@ -133,10 +133,9 @@ def _denormalize_keep(rows: DataFrame, customers: DataFrame, products: DataFrame
     from wareflow.operators.joins import join_dimension
 
     wide = join_dimension(rows.select(*tables.SALE_COLUMNS, *keep),
-                          dates.select("date_id", "year", "month"), "date_id", how)
+                          customers.select("customer_id", "customer_name", "customer_city"), "customer_id", how)
     wide = join_dimension(wide, products.select("product_id", "product_category"), "product_id", how)
-    wide = join_dimension(wide, customers.select("customer_id", "customer_name", "customer_city"),
-                          "customer_id", how)
+    wide = join_dimension(wide, dates.select("date_id", "year", "month"), "date_id", how)
     return wide.select(*tables.WIDE_COLUMNS, *keep)
 
 
