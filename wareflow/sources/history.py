@@ -7,6 +7,8 @@ earlier rows are never rewritten.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +17,13 @@ HISTORY_SCHEMA = ("run_id long, scale_gb int, schema string, etl_sec double, thr
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists (a missing path fails analysis with PATH_NOT_FOUND)."""
+    """Whether ``path`` exists.
+
+    Local paths are checked directly; on other file systems a read of a
+    missing path fails analysis with PATH_NOT_FOUND.
+    """
+    if "://" not in path or path.startswith("file:"):
+        return os.path.exists(path[5:] if path.startswith("file:") else path)
     try:
         spark.read.format("text").load(path)
     except AnalysisException as error:
