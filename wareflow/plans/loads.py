@@ -205,7 +205,8 @@ def merge_latest(spark: SparkSession, name: str, revisions: DataFrame, customers
     current = spark.table(name)
     cols = current.columns
     incoming = _latest(revisions.select(*tables.SALE_COLUMNS, "update_ts", "rev_id"))
-    incoming = _denormalize_keep(incoming, customers, products, dates, "left", ("update_ts", "rev_id"))
+    incoming = _denormalize_keep(incoming, customers, products, dates, "left",
+                                 ("update_ts", "rev_id")).persist()
     touched = incoming.select("sale_id")
     old = current.join(touched, "sale_id", "left_semi").persist()
     winners = _latest(old.select(*cols).unionByName(incoming.select(*cols))).persist()
@@ -213,8 +214,8 @@ def merge_latest(spark: SparkSession, name: str, revisions: DataFrame, customers
                        old.select("year", "month").unionByName(winners.select("year", "month"))
                        .distinct().collect()}, key=lambda p: (p[0] is None, p[0] or 0, p[1] is None, p[1] or 0))
     if not affected:
-        old.unpersist()
-        winners.unpersist()
+        for frame in (old, winners, incoming):
+            frame.unpersist()
         return wh.LoadReport("upsert", name, 0, clock.seconds())
     kept = current.where(_partition_filter(affected)).join(touched, "sale_id", "left_anti")
     staging = f"{name}_staging_{uuid.uuid4().hex[:10]}"
@@ -233,8 +234,8 @@ def merge_latest(spark: SparkSession, name: str, revisions: DataFrame, customers
                 spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({_partition_spec(year, month)})")
     finally:
         wh.drop_table(spark, staging)
-        old.unpersist()
-        winners.unpersist()
+        for frame in (old, winners, incoming):
+            frame.unpersist()
     return wh.LoadReport("upsert", name, rows, clock.seconds())
 
 
