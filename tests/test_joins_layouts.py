@@ -107,3 +107,13 @@ def test_truncate_keeps_schema(spark):
     assert wh.truncate_if_exists(spark, name)
     assert spark.table(name).count() == 0 and spark.table(name).columns[-1] == "year"
     assert not wh.truncate_if_exists(spark, f"{wh.DEFAULT_DATABASE}.no_such_table")
+
+
+def test_pre_aggregated_fact_joins_without_salting(spark):
+    from wareflow.operators.joins import join_dimension
+
+    per_customer = tables.sales(spark, MEDIUM).groupBy("customer_id").count()
+    customers = tables.customers(spark, MEDIUM)
+    plain = rows(join_dimension(per_customer, customers, "customer_id", "left", max_broadcast_rows=0,
+                                fact_unique=True))
+    assert_close_rows(plain, rows(per_customer.join(customers, "customer_id", "left")))

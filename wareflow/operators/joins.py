@@ -46,13 +46,18 @@ def checked_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 
 def hot_keys(fact: DataFrame, key: str, min_share: float = 0.001,
-             sample_fraction: float = 0.01, seed: int = 17) -> list:
+             sample_fraction: float | None = None, seed: int = 17,
+             target_sample_rows: int = 2_000_000) -> list:
     """Keys holding at least ``min_share`` of the fact rows, estimated from a sample.
 
-    At most ``1 / min_share`` keys can qualify, so the list is bounded no
-    matter how large the table is.  Which keys count as hot only steers the
-    execution; the join result does not depend on it.
+    The sample fraction is sized from the fact's row count to draw about
+    ``target_sample_rows`` keys, enough to see any key above ``min_share``
+    many times.  At most ``1 / min_share`` keys can qualify, so the list is
+    bounded no matter how large the table is.  Which keys count as hot only
+    steers the execution; the join result does not depend on it.
     """
+    if sample_fraction is None:
+        sample_fraction = min(1.0, target_sample_rows / max(1, row_count(fact)))
     keyed = fact.select(key).where(F.col(key).isNotNull())
     sampled = keyed.sample(withReplacement=False, fraction=sample_fraction, seed=seed)
     sample_rows = sampled.count()
@@ -98,15 +103,20 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str,
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                   salt_buckets: int = 32, hot_share: float = 0.001) -> DataFrame:
+                   salt_buckets: int = 32, hot_share: float = 0.001,
+                   fact_unique: bool = False) -> DataFrame:
     """Join a fact table to a dimension that is unique on ``key``.
 
     Null fact keys never match.  Small dimensions are broadcast (no fact
-    shuffle); large ones use :func:`salted_join`.
+    shuffle); large ones use :func:`salted_join`.  When the fact side is
+    itself unique on ``key`` (for example, pre-aggregated per key) no key
+    can be hot, and a plain shuffle join is used.
     """
     small = checked_broadcast(dim, max_broadcast_rows)
     if small is not None:
         return fact.join(small, key, how)
+    if fact_unique:
+        return fact.join(dim, key, how)
     salt_from = ["sale_id"] if "sale_id" in fact.columns else None
     return salted_join(fact, dim, key, how, hot_keys(fact, key, hot_share),
                        salt_buckets=salt_buckets, salt_from=salt_from)

@@ -186,7 +186,7 @@ def _per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_high_value_cities(spark: SparkSession, data_dir: str, threshold=500) -> DataFrame:
     per_customer = _per_customer(spark, data_dir)
     joined = join_dimension(per_customer, tables.customers(spark, data_dir).select("customer_id", "customer_city"),
-                            "customer_id", "left")
+                            "customer_id", "left", fact_unique=True)
     per_city = joined.groupBy("customer_city").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
     return _cities_over(per_city, threshold)
 
