@@ -101,3 +101,38 @@ def test_linear_fit_needs_two_distinct_x(spark):
     assert math.isclose(got["a"]["slope"], 2.0) and math.isclose(got["a"]["intercept"], 1.0)
     assert math.isclose(got["a"]["r2"], 1.0)
     assert got["b"]["slope"] is None and got["b"]["n_runs"] == 2
+
+
+def test_approx_distinct_customers_within_five_percent(spark):
+    from tests.conftest import DATA_ROOT
+    from pyspark.sql import functions as F
+
+    from wareflow.plans import layouts
+    from wareflow.sources import tables
+
+    data = f"{DATA_ROOT}/sf0.1"
+    got = {(r["year"], r["month"]): r for r in layouts.run_approx_distinct_customers_monthly(spark, data).collect()}
+    exact = (tables.sales(spark, data).where(F.col("customer_id").isNotNull())
+             .join(tables.dates(spark, data), "date_id")
+             .groupBy("year", "month").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("customer_id").alias("d"))
+             .collect())
+    assert len(got) == len(exact)
+    for r in exact:
+        g = got[(r["year"], r["month"])]
+        assert g["n_rows"] == r["n"]
+        assert abs(g["n_customers"] - r["d"]) <= 0.05 * r["d"]
+
+
+def test_top_products_counts_are_exact(spark):
+    from tests.conftest import DATA_ROOT
+    from pyspark.sql import functions as F
+
+    from wareflow.plans import layouts
+    from wareflow.sources import tables
+
+    data = f"{DATA_ROOT}/sf0.1"
+    got = [tuple(r) for r in layouts.run_approx_top_products(spark, data).collect()]
+    counts = (tables.sales(spark, data).where(F.col("product_id").isNotNull())
+              .groupBy("product_id").count().collect())
+    expected = sorted(((r[0], r[1]) for r in counts), key=lambda p: (-p[1], p[0]))[:10]
+    assert got == expected and got[0][0] == 1207
