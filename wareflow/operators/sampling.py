@@ -55,8 +55,8 @@ def exact_sample(df: DataFrame, k: int, seed: int, identity_cols: list[str],
         in_range = units.where((F.col("_p") >= F.lit(lo)) & _below(hi))
         width = hi - lo
         bucket_width = max(1, -(-width // buckets))
-        counts = (in_range.groupBy(F.floor((F.col("_p") - F.lit(lo)) / F.lit(bucket_width)).alias("b"))
-                  .count().collect())
+        bucket = F.expr(f"(_p - {lo}) div {bucket_width}")
+        counts = in_range.groupBy(bucket.alias("b")).count().collect()
         counts = sorted((int(r["b"]), int(r["count"])) for r in counts)
         total = sum(c for _, c in counts)
         if total <= need:
