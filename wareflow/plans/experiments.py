@@ -151,6 +151,14 @@ def star_evaluation(spark: SparkSession, dataset: DataSet, database: str = wh.DE
              "query_sec")
 
 
+def star_evaluation_from_path(spark: SparkSession, dataset_path: str,
+                              database: str = wh.DEFAULT_DATABASE, repeats: int = 10,
+                              seed: int = 7) -> DataFrame:
+    """Generate the size-1 data set at ``dataset_path`` if missing, then evaluate the star table."""
+    materialize_dataset(spark, dataset_path, 1, seed=seed)
+    return star_evaluation(spark, read_dataset(spark, dataset_path), database, repeats)
+
+
 def benchmark_log(spark: SparkSession, wide: DataFrame, repeats: int = 20,
                   log_path: str | None = None) -> DataFrame:
     """Run the eight suite queries ``repeats`` times each, serially; one row per execution.
