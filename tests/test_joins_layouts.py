@@ -117,3 +117,34 @@ def test_pre_aggregated_fact_joins_without_salting(spark):
     plain = rows(join_dimension(per_customer, customers, "customer_id", "left", max_broadcast_rows=0,
                                 fact_unique=True))
     assert_close_rows(plain, rows(per_customer.join(customers, "customer_id", "left")))
+
+
+def test_salting_spreads_a_key_holding_a_third_of_rows(spark):
+    from pyspark.sql import functions as F
+
+    from wareflow.operators.joins import hot_keys, salted_join
+
+    # Made-up skewed facts: customer 1 holds a third of 60,000 rows.
+    facts = spark.range(60_000).select(
+        F.col("id").alias("sale_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 997 + 2).cast("long").alias("customer_id"))
+    customers = spark.range(1, 1000).select(F.col("id").alias("customer_id"),
+                                            F.concat(F.lit("c"), F.col("id").cast("string")).alias("name"))
+    previous = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
+                                               "spark.sql.autoBroadcastJoinThreshold",
+                                               "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        hot = hot_keys(facts, "customer_id", sample_fraction=0.2)
+        assert 1 in hot
+        joined = salted_join(facts, customers, "customer_id", "left", hot, salt_buckets=32,
+                             salt_from=["sale_id"])
+        sizes = [r[1] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert joined.count() == 60_000
+        assert joined.where("name IS NULL").count() == 0
+        assert max(sizes) < 0.1 * 60_000
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
