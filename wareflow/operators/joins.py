@@ -9,6 +9,7 @@ the few dimension rows of those keys are replicated once per salt.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,28 @@ def row_count(df: DataFrame) -> int:
     return _ROW_COUNTS[key]
 
 
+_FILE_ROWS: dict[tuple, int | None] = {}
+
+
+def input_rows(df: DataFrame) -> int | None:
+    """Rows in the Parquet files ``df`` reads (footers only), or None if unknown.
+
+    An upper bound on the rows reaching a join that never computes ``df``
+    itself, used to size samples.
+    """
+    files = tuple(sorted(df.inputFiles()))
+    if not files:
+        return None
+    if files not in _FILE_ROWS:
+        if len(_FILE_ROWS) > 256:
+            _FILE_ROWS.clear()
+        try:
+            _FILE_ROWS[files] = df.sparkSession.read.parquet(*files).count()
+        except AnalysisException:
+            _FILE_ROWS[files] = None
+    return _FILE_ROWS[files]
+
+
 def checked_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame | None:
     """``broadcast(dim)`` when it has at most ``max_rows`` rows, else None."""
     if max_rows <= 0:
@@ -50,14 +73,15 @@ def hot_keys(fact: DataFrame, key: str, min_share: float = 0.001,
              target_sample_rows: int = 2_000_000) -> list:
     """Keys holding at least ``min_share`` of the fact rows, estimated from a sample.
 
-    The sample fraction is sized from the fact's row count to draw about
-    ``target_sample_rows`` keys, enough to see any key above ``min_share``
-    many times.  At most ``1 / min_share`` keys can qualify, so the list is
+    The sample fraction is sized from the row count of the fact's input
+    files to draw about ``target_sample_rows`` keys, enough to see any key
+    above ``min_share`` many times.  At most ``1 / min_share`` keys can qualify, so the list is
     bounded no matter how large the table is.  Which keys count as hot only
     steers the execution; the join result does not depend on it.
     """
     if sample_fraction is None:
-        sample_fraction = min(1.0, target_sample_rows / max(1, row_count(fact)))
+        rows = input_rows(fact)
+        sample_fraction = 0.01 if rows is None else min(1.0, target_sample_rows / max(1, rows))
     keyed = fact.select(key).where(F.col(key).isNotNull())
     sampled = keyed.sample(withReplacement=False, fraction=sample_fraction, seed=seed)
     sample_rows = sampled.count()
