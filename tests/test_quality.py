@@ -90,3 +90,21 @@ def test_partition_file_report_covers_every_row(spark):
     assert sum(r["n_rows"] for r in report) == spark.read.parquet(
         tables.table_path(MEDIUM, "sale_records")).count()
     assert all(r["n_files"] >= 1 and r["n_bytes"] > 0 for r in report)
+
+
+def test_exact_sample_is_fair_and_samples_copies_independently(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up rows: 1,000 contents, each stored twice at different positions.
+    df = spark.range(2000).select(F.col("id").alias("pos"), (F.col("id") % 1000).alias("content"))
+    inclusion = Counter()
+    split_pairs = 0
+    for seed in range(20):
+        picked = [r[0] for r in exact_sample(df, 200, seed, ["pos"]).select("pos").collect()]
+        assert len(picked) == 200
+        inclusion.update(picked)
+        chosen = Counter(p % 1000 for p in picked)
+        split_pairs += sum(1 for c in chosen.values() if c == 1)
+    assert sum(inclusion.values()) == 4000
+    assert max(inclusion.values()) < 10
+    assert split_pairs > 0
