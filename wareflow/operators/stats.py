@@ -82,11 +82,14 @@ def describe(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """pandas-style summary per group: count, mean, std, min, quartiles, max.
 
     ``std`` is the sample standard deviation (null for a single value).
+    The per-group aggregate (one row per group) is checkpointed, so the
+    input is scanned once for it and not again for the quantile targets.
     """
+    checkpoint_root(df.sparkSession)
     base = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
         F.count(F.col(value)).alias("count"), F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("std"), F.min(value).alias("min"), F.max(value).alias("max"),
-        F.count(F.lit(1)).alias("_count"))
+        F.count(F.lit(1)).alias("_count")).checkpoint(eager=True)
     quartiles = exact_quantiles(df, keys, value, [0.25, 0.5, 0.75],
                                 counts=base.select(*keys, "_count"))
     return (base.join(quartiles, keys, "left")
