@@ -120,8 +120,32 @@ def shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarr
         value = np.where(k < length, value * _BASE + shifted, value)
     first = place <= count[owner] - length
     value, owner = mix(value[first] + length[first].astype(_U)), owner[first]
-    order = np.lexsort((value, owner))
-    value, owner = value[order], owner[order]
+    cuts = np.searchsorted(owner, np.arange(len(count) + 1))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        value[a:b].sort()
     fresh = np.ones(len(value), bool)
     fresh[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
     return value[fresh], owner[fresh]
+
+
+def packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """One binary value per row, holding ``counts`` consecutive items of ``values``."""
+    values = np.ascontiguousarray(values)
+    ends = np.zeros(len(counts) + 1, np.int64)
+    np.cumsum(counts, out=ends[1:])
+    ends *= values.itemsize
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(values)]).cast(pa.binary())
+
+
+def unpacked(column: pa.ChunkedArray | pa.Array, dtype: type) -> np.ndarray:
+    """All items of a column of packed binaries, end to end."""
+    chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
+    parts = []
+    for chunk in chunks:
+        wide = chunk.cast(pa.large_binary())
+        ends = np.frombuffer(wide.buffers()[1], np.int64)[wide.offset:wide.offset + len(wide) + 1]
+        if len(ends) and ends[-1] > ends[0]:
+            raw = np.frombuffer(wide.buffers()[2], np.uint8)[ends[0]:ends[-1]]
+            parts.append(np.frombuffer(raw.tobytes(), dtype))
+    return np.concatenate(parts) if parts else np.zeros(0, dtype)
