@@ -26,14 +26,3 @@ def uniform_int(seed: int, tag: str, low: int | Column, high: int | Column,
     hi = F.lit(high) if isinstance(high, int) else high
     span = (hi - lo + 1).cast("long")
     return (lo.cast("long") + F.pmod(uniform_bits(seed, tag, *keys), span))
-
-
-def uniform_unit(seed: int, tag: str, *keys: Column | str) -> Column:
-    """A double uniform in ``[0, 1)`` with 52 random bits."""
-    return F.shiftright(uniform_bits(seed, tag, *keys), 11).cast("double") / float(1 << 52)
-
-
-def pick(seed: int, tag: str, choices: list[str], *keys: Column | str) -> Column:
-    """One of ``choices``, each with equal chance."""
-    arr = F.array(*[F.lit(c) for c in choices])
-    return F.element_at(arr, (F.pmod(uniform_bits(seed, tag, *keys), F.lit(len(choices))) + 1).cast("int"))

@@ -13,22 +13,11 @@ def round_half_away(col: Column | str, places: int) -> Column:
     return F.round(F.col(col) if isinstance(col, str) else col, places)
 
 
-def safe_ratio(numerator: Column, denominator: Column) -> Column:
-    """``numerator / denominator``, null when the denominator is 0 or null."""
-    return F.when(denominator != 0, numerator / denominator)
-
-
 def money_literal(value) -> Column:
     """An exact decimal literal for comparisons with money columns."""
     return F.lit(Decimal(str(value)))
 
 
-def nan_to_null(col: Column | str) -> Column:
-    """Turn NaN into null, so that aggregates skip it as pandas does."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(~F.isnan(c), c)
-
-
 def zero_money() -> Column:
     """0.00 as ``decimal(22,2)``, the type of a money sum."""
     return F.lit(Decimal("0.00")).cast("decimal(22,2)")

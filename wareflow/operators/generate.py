@@ -40,7 +40,7 @@ def label_size(scale_gb: int) -> int:
 
 
 def customer_count(n_sales: int) -> int:
-    return max(1, n_sales // 1000)
+    return n_sales // 1000
 
 
 def _choose(words: list[str], seed: int, tag: str, key: Column | str) -> Column:
@@ -82,7 +82,8 @@ def calendar(spark: SparkSession, keys: DataFrame | None = None) -> DataFrame:
 
 def sales(spark: SparkSession, n_sales: int, seed: int = 7, partitions: int | None = None) -> DataFrame:
     """``n_sales`` sales with uniform keys (always valid), quantity 1..9, amount 10.00..1000.00."""
-    n_customers = customer_count(n_sales)
+    # Below 1,000 sales there is no customer to draw; the sales then name customer 1.
+    n_customers = max(1, customer_count(n_sales))
     days = (CALENDAR_END - CALENDAR_START).days + 1
     ids = spark.range(1, n_sales + 1, numPartitions=partitions).withColumnRenamed("id", "sale_id")
     cents = uniform_int(seed, "amount", 1_000, 100_000, "sale_id")

@@ -21,51 +21,27 @@ from wareflow.sources.tables import WIDE_COLUMNS
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-_ROW_COUNTS: dict[tuple, int] = {}
-
-
-def row_count(df: DataFrame) -> int:
-    """Row count of ``df``, remembered per plan and input file set.
-
-    The count is an action; on a raw Parquet scan it reads only file
-    footers.  A dimension is usually checked by several joins of a job,
-    so the count is kept for the same plan over the same files.
-    """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())))
-    if key not in _ROW_COUNTS:
-        if len(_ROW_COUNTS) > 256:
-            _ROW_COUNTS.clear()
-        _ROW_COUNTS[key] = df.count()
-    return _ROW_COUNTS[key]
-
-
-_FILE_ROWS: dict[tuple, int | None] = {}
-
-
 def input_rows(df: DataFrame) -> int | None:
     """Rows in the Parquet files ``df`` reads (footers only), or None if unknown.
 
     An upper bound on the rows reaching a join that never computes ``df``
-    itself, used to size samples.
+    itself, used to size samples.  Counted anew each time, since files can be
+    replaced in place.
     """
-    files = tuple(sorted(df.inputFiles()))
+    files = df.inputFiles()
     if not files:
         return None
-    if files not in _FILE_ROWS:
-        if len(_FILE_ROWS) > 256:
-            _FILE_ROWS.clear()
-        try:
-            _FILE_ROWS[files] = df.sparkSession.read.parquet(*files).count()
-        except AnalysisException:
-            _FILE_ROWS[files] = None
-    return _FILE_ROWS[files]
+    try:
+        return df.sparkSession.read.parquet(*files).count()
+    except AnalysisException:
+        return None
 
 
 def checked_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame | None:
     """``broadcast(dim)`` when it has at most ``max_rows`` rows, else None."""
     if max_rows <= 0:
         return None
-    return F.broadcast(dim) if row_count(dim) <= max_rows else None
+    return F.broadcast(dim) if dim.count() <= max_rows else None
 
 
 def hot_keys(fact: DataFrame, key: str, min_share: float = 0.001,

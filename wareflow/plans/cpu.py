@@ -14,14 +14,16 @@ def samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_span(df: DataFrame) -> tuple[int, int]:
-    """First and last sample time (one small aggregate)."""
+    """First and last sample time (one small aggregate); 0 and 0 without samples."""
     row = df.agg(F.min("ts"), F.max("ts")).first()
-    return int(row[0]), int(row[1])
+    return int(row[0] or 0), int(row[1] or 0)
 
 
 def cpu_utilisation(clean: DataFrame, end: int, minutes: int = 10, step: int = 30) -> DataFrame:
     """Mean utilisation per node over the ``minutes`` before ``end``, every 30 s."""
-    by_step = ctr.utilisation_by_step(clean, end - 60 * minutes, end, step)
+    start = end - 60 * minutes
+    recent = clean.where((F.col("ts") > start - ctr.LOOKBACK_SEC) & (F.col("ts") <= end))
+    by_step = ctr.utilisation_by_step(recent, start, end, step)
     return ctr.utilisation_summary(by_step)
 
 

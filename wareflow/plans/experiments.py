@@ -52,7 +52,8 @@ def materialize_dataset(spark: SparkSession, path: str, scale_gb: int, n_sales:
     """Write the generated data set of a size label below ``path`` unless it exists.
 
     ``n_sales`` overrides the label's sales count (the label is still
-    checked).  Tables already present are left untouched.  ``file_format``
+    checked).  Tables written completely are left untouched; one whose
+    write was interrupted before its commit is written again.  ``file_format``
     is ``parquet`` or ``csv`` (header line, quotes doubled).  Returns one
     row per table with its stored row count.
     """
@@ -61,11 +62,12 @@ def materialize_dataset(spark: SparkSession, path: str, scale_gb: int, n_sales:
     frames = generate.dataset(spark, n, seed)
     for name in DATASET_TABLES:
         target = f"{path}/{name}"
+        if history.path_exists(spark, f"{target}/_SUCCESS"):
+            continue
         if file_format == "csv":
-            if not history.path_exists(spark, target):
-                csv_files.write_csv(frames[name], target)
+            csv_files.write_csv(frames[name], target, mode="append")
         else:
-            frames[name].write.mode("ignore").parquet(target)
+            frames[name].write.mode("append").parquet(target)
     data = read_dataset(spark, path, file_format)
     rows = [(name, df.count()) for name, df in zip(DATASET_TABLES, data.frames())]
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")

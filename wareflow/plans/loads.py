@@ -94,19 +94,19 @@ def append_rows(spark: SparkSession, name: str, wide_rows: DataFrame, update_ts)
     return wh.write_observed(batch.select(*target_cols), lambda df: df.write.insertInto(name))
 
 
-def append_sample(spark: SparkSession, positioned_sales: DataFrame, customers: DataFrame,
+def append_sample(spark: SparkSession, identified_sales: DataFrame, customers: DataFrame,
                   products: DataFrame, dates: DataFrame, name: str, fraction: float = 0.1,
                   seed: int = 42, batch_ts: float | None = None) -> wh.LoadReport:
     """Append a seeded, exact-size sample of sales, inner-joined and stamped.
 
-    ``positioned_sales`` carries ``_file`` and ``_row`` so that the sample
+    ``identified_sales`` carries ``_identity`` so that the sample
     is fixed by the seed alone.  Sampled sales already in the table then
     occur twice.
     """
     clock = wh.Stopwatch()
     batch_ts = time.time() if batch_ts is None else batch_ts
-    n = positioned_sales.count()
-    picked = exact_sample(positioned_sales, sample_size(n, fraction), seed, ["_file", "_row"],
+    n = identified_sales.count()
+    picked = exact_sample(identified_sales, sample_size(n, fraction), seed, ["_identity"],
                           rows=n).select(*tables.SALE_COLUMNS)
     wide = denormalize(picked, customers, products, dates, how="inner")
     rows = append_rows(spark, name, wide, batch_ts)
@@ -310,8 +310,8 @@ def run_incremental_append(spark: SparkSession, data_dir: str, database: str = w
     sales, customers, products, dates = tables.warehouse_inputs(spark, data_dir)
     full_load(spark, sales, customers, products, dates, database=database, table=table)
     name = wh.qualified(database, table)
-    positioned = tables.read_with_position(spark, data_dir, "sale_records")
-    append_sample(spark, positioned, customers, products, dates, name, fraction, seed, batch_ts)
+    identified = tables.read_with_identity(spark, data_dir, "sale_records")
+    append_sample(spark, identified, customers, products, dates, name, fraction, seed, batch_ts)
     return _wide(spark, name, ("update_ts",))
 
 

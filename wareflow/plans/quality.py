@@ -126,9 +126,9 @@ def run_orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_exact_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1,
                      seed: int = 42) -> DataFrame:
     """Exactly ``round(fraction * n)`` sale rows, fixed by the seed and the stored rows."""
-    positioned = tables.read_with_position(spark, data_dir, "sale_records")
-    n = positioned.count()
-    return exact_sample(positioned, sample_size(n, fraction), seed, ["_file", "_row"], rows=n) \
+    identified = tables.read_with_identity(spark, data_dir, "sale_records")
+    n = identified.count()
+    return exact_sample(identified, sample_size(n, fraction), seed, ["_identity"], rows=n) \
         .select(*tables.SALE_COLUMNS)
 
 

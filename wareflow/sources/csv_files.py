@@ -19,9 +19,9 @@ _UNQUOTED_EMPTY = "\u0000"
 _COMMON = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header line, replacing the folder."""
-    (df.write.mode("overwrite").options(**_COMMON)
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write ``df`` as CSV files with a header line; by default the folder is replaced."""
+    (df.write.mode(mode).options(**_COMMON)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("nullValue", "").option("emptyValue", '""')
      .csv(path))

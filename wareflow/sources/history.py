@@ -7,9 +7,6 @@ earlier rows are never rewritten.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 HISTORY_SCHEMA = ("run_id long, scale_gb int, schema string, etl_sec double, throughput_gbh double, "
@@ -17,20 +14,9 @@ HISTORY_SCHEMA = ("run_id long, scale_gb int, schema string, etl_sec double, thr
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists.
-
-    Local paths are checked directly; on other file systems a read of a
-    missing path fails analysis with PATH_NOT_FOUND.
-    """
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path[5:] if path.startswith("file:") else path)
-    try:
-        spark.read.format("text").load(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
-    return True
+    """Whether ``path`` exists in the file system that Spark itself would use for it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
 def read_history(spark: SparkSession, path: str, schema: str = HISTORY_SCHEMA) -> DataFrame:
@@ -48,7 +34,6 @@ def append_history(rows: DataFrame, path: str, schema: str = HISTORY_SCHEMA) ->
 
 def record_results(spark: SparkSession, path: str, new_rows: DataFrame,
                    schema: str = HISTORY_SCHEMA) -> DataFrame:
-    """Read the history, add ``new_rows`` and return the history read back."""
-    read_history(spark, path, schema)
+    """Add ``new_rows`` to the history and return all of it, read back."""
     append_history(new_rows, path, schema)
     return read_history(spark, path, schema)

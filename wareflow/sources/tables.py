@@ -7,9 +7,12 @@ against the declared schema before any job touches a target table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wareflow.session import checkpoint_root
+
 MONEY = T.DecimalType(12, 2)
 
 SALE_COLUMNS = ["sale_id", "customer_id", "product_id", "date_id", "quantity", "amount"]
@@ -181,19 +184,19 @@ def read_input(spark: SparkSession, data_dir: str, name: str, validate: bool = T
     return df
 
 
-def read_with_position(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw table with each row's stable physical position.
+def read_with_identity(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a raw table with a text ``_identity`` that no two rows share.
 
-    Adds ``_file`` (file name) and ``_row`` (row index inside the file).
-    The pair identifies a stored row independently of how the scan is
-    split into partitions, which exact sampling relies on.
+    It holds the row's values (nulls marked) and the number of the copy among
+    equal rows, so it doesn't depend on how the table is stored.  The result is
+    checkpointed, since sampling reads it several times.
     """
-    df = spark.read.parquet(table_path(data_dir, name))
-    cols = df.columns
-    if name in INPUT_SCHEMAS:
-        cols = require_columns(df, INPUT_SCHEMAS[name], name).columns
-    return df.select(*cols, df["_metadata.file_name"].alias("_file"),
-                     df["_metadata.row_index"].alias("_row"))
+    df = read_input(spark, data_dir, name)
+    checkpoint_root(spark)
+    values = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("~")) for c in df.columns])
+    copies = Window.partitionBy("_values").orderBy("_values")
+    numbered = df.withColumn("_values", values).withColumn("_copy", F.row_number().over(copies))
+    return numbered.select(*df.columns, F.concat_ws("#", "_values", F.col("_copy").cast("string")).alias("_identity")).checkpoint()
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:

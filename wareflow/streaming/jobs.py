@@ -14,11 +14,13 @@ replayed micro-batch rewrites exactly what it wrote before.
 * replies -> points and quarantine: per-batch folders keyed by batch id.
 * counters -> utilisation per step: samples are stored per batch, and the
   hours whose steps a batch can change are recomputed and overwritten, so
-  samples arriving up to an hour late still count.
+  samples count however late they arrive.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from wareflow.plans import loads, replies
 from wareflow.plans import warehouse as wh
 from wareflow.session import run_scratch
 from wareflow.sources import tables
+from wareflow.sources.history import path_exists
 
 HOUR = 3600
 
@@ -90,7 +93,10 @@ def revision_upsert(spark: SparkSession, data_dir: str, table: str, checkpoint:
     """Merge arriving revision batches into the current-version table."""
     sales, customers, products, dates = tables.warehouse_inputs(spark, data_dir)
     if not spark.catalog.tableExists(table):
-        loads.create_current_table(spark, sales, customers, products, dates, table)
+        # Filled under another name first: a table under the final name is always complete.
+        base = f"{table}_base_{uuid.uuid4().hex[:10]}"
+        loads.create_current_table(spark, sales, customers, products, dates, base)
+        spark.sql(f"ALTER TABLE {base} RENAME TO {table}")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -158,56 +164,55 @@ def reply_flatten(spark: SparkSession, data_dir: str, out_path: str, checkpoint:
     return points, quarantine
 
 
+def _runs(hours: list[int]) -> list[tuple[int, int]]:
+    """Consecutive hours as (first, last) pairs."""
+    runs = []
+    for hour in sorted(hours):
+        if runs and hour == runs[-1][1] + 1:
+            runs[-1] = (runs[-1][0], hour)
+        else:
+            runs.append((hour, hour))
+    return runs
+
+
 def cpu_utilisation(spark: SparkSession, data_dir: str, out_path: str, checkpoint: str, start: int,
-                    end: int, step: int = 30, lateness: str = "1 hour",
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    end: int, step: int = 30, max_files_per_trigger: int | None = None) -> DataFrame:
     """Utilisation per node and step, maintained as counter samples arrive.
 
-    Repeats are dropped within the lateness window (state stays bounded);
-    the sample store is deduplicated again when read, so a repeat arriving
-    later is still counted once.  For each micro-batch, the hours whose
-    steps its samples can change are recomputed from the store, which is
-    partitioned by hour so that only those hours (and the lookback before
-    them) are read.
+    Every sample counts, however late it comes.  Samples are kept by hour and
+    deduplicated when read.  For each micro-batch only the hours whose steps its
+    samples can change (their own and those within the lookback after them) are
+    recomputed.
     """
     store = f"{out_path}/samples"
     steps_path = f"{out_path}/steps"
-    stream = (table_stream(spark, data_dir, "cpu_counters", max_files_per_trigger)
-              .where(~F.isnan("value"))
-              .withColumn("_event", F.timestamp_seconds("ts"))
-              .withWatermark("_event", lateness)
-              .dropDuplicatesWithinWatermark([*ctr.SERIES, "ts"])
-              .drop("_event"))
+    stream = table_stream(spark, data_dir, "cpu_counters", max_files_per_trigger).where(~F.isnan("value"))
+
+    def recompute(first_hour: int, last_hour: int) -> None:
+        lo, hi = first_hour * HOUR, (last_hour + 1) * HOUR - 1
+        stored = spark.read.parquet(store).where(F.col("hour").between((lo - ctr.LOOKBACK_SEC) // HOUR, last_hour))
+        samples = ctr.clean_samples(stored.where((F.col("ts") > lo - ctr.LOOKBACK_SEC) & (F.col("ts") <= hi)))
+        grid_lo = start + -(-(max(lo, start) - start) // step) * step
+        steps = (ctr.utilisation_by_step(samples, grid_lo, min(hi, end), step)
+                 .withColumn("hour", F.floor(F.col("step_ts") / HOUR).cast("long"))
+                 .where(F.col("hour").between(first_hour, last_hour)))
+        with wh.overwrite_mode(spark, "dynamic"):
+            steps.write.mode("overwrite").partitionBy("hour").parquet(steps_path)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*ctr.SERIES, "ts", "value").persist()
-        try:
-            span = batch.agg(F.min("ts"), F.max("ts")).first()
-            if span[0] is None:
-                return
-            (batch.withColumn("hour", F.floor(F.col("ts") / HOUR).cast("long"))
-             .write.mode("overwrite").partitionBy("hour").parquet(f"{store}/batch={batch_id}"))
-            first_hour = max(start, span[0]) // HOUR
-            last_hour = min(end, span[1] + ctr.LOOKBACK_SEC) // HOUR
-            if first_hour > last_hour:
-                return
-            lo, hi = first_hour * HOUR, (last_hour + 1) * HOUR - 1
-            stored = spark.read.parquet(store).where(
-                F.col("hour").between((lo - ctr.LOOKBACK_SEC) // HOUR, hi // HOUR))
-            samples = ctr.clean_samples(
-                stored.where((F.col("ts") > lo - ctr.LOOKBACK_SEC) & (F.col("ts") <= hi)))
-            grid_lo = start + -(-(max(lo, start) - start) // step) * step
-            steps = (ctr.utilisation_by_step(samples, grid_lo, min(hi, end), step)
-                     .withColumn("hour", F.floor(F.col("step_ts") / HOUR).cast("long")))
-            recomputed = spark.createDataFrame(
-                [(h,) for h in range(first_hour, last_hour + 1)], "hour long")
-            with wh.overwrite_mode(spark, "dynamic"):
-                (steps.join(F.broadcast(recomputed), "hour").write.mode("overwrite")
-                 .partitionBy("hour").parquet(steps_path))
-        finally:
-            batch.unpersist()
+        hourly = batch.select(*ctr.SERIES, "ts", "value").withColumn("hour", F.floor(F.col("ts") / HOUR).cast("long"))
+        target = f"{store}/batch={batch_id}"
+        hourly.write.mode("overwrite").partitionBy("hour").parquet(target)
+        changed = F.explode(F.array("ts", F.col("ts") + ctr.LOOKBACK_SEC))
+        times = hourly.select(changed.alias("ts")).where(F.col("ts").between(start, end + ctr.LOOKBACK_SEC))
+        hours = [r[0] for r in times.select(F.floor(F.least("ts", F.lit(end)) / HOUR).cast("long")).distinct().collect()]
+        for first_hour, last_hour in _runs(hours):
+            recompute(first_hour, last_hour)
 
     _run_to_end(stream.writeStream.foreachBatch(update), checkpoint)
+    columns = "instance string, step_ts long, n_cpus long, cpu_util double"
+    if not path_exists(spark, steps_path):
+        return spark.createDataFrame([], columns)
     return spark.read.parquet(steps_path).select("instance", "step_ts", "n_cpus", "cpu_util")
 
 
@@ -249,8 +254,8 @@ def run_stream_cpu_utilisation(spark: SparkSession, data_dir: str, start: int |
     if start is None or end is None:
         span = ctr.clean_samples(tables.read_input(spark, data_dir, "cpu_counters")) \
             .agg(F.min("ts"), F.max("ts")).first()
-        start = int(span[0]) if start is None else start
-        end = int(span[1]) if end is None else end
+        start = int(span[0] or 0) if start is None else start
+        end = int(span[1] or 0) if end is None else end
     scratch = run_scratch(spark, "stream-cpu")
     return cpu_utilisation(spark, data_dir, f"{scratch}/out", f"{scratch}/checkpoint", start, end)
 
