@@ -29,9 +29,9 @@ def test_salted_join_equals_broadcast_join(spark):
 
 def test_hot_keys_find_walk_in_accounts(spark):
     sales = tables.sales(spark, MEDIUM)
-    hot = set(hot_keys(sales, "customer_id", min_share=0.01, sample_fraction=0.5))
+    hot = set(hot_keys(sales, "customer_id", min_share=0.01))
     assert {1, 2, 3} <= hot
-    assert 1207 in set(hot_keys(sales, "product_id", min_share=0.05, sample_fraction=0.5))
+    assert 1207 in set(hot_keys(sales, "product_id", min_share=0.05))
 
 
 def test_layouts_reassemble_the_wide_table(spark):
@@ -137,7 +137,7 @@ def test_salting_spreads_a_key_holding_a_third_of_rows(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        hot = hot_keys(facts, "customer_id", sample_fraction=0.2)
+        hot = hot_keys(facts, "customer_id")
         assert 1 in hot
         joined = salted_join(facts, customers, "customer_id", "left", hot, salt_buckets=32,
                              salt_from=["sale_id"])

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import SMALL, assert_close_rows
 from wareflow.operators import generate
+from wareflow.operators.joins import join_dimension
 from wareflow.operators.sampling import exact_sample
-from wareflow.plans import cpu, experiments
+from wareflow.plans import cpu, experiments, loads
 from wareflow.sources import tables
 from wareflow.streaming import jobs
 
@@ -58,3 +60,38 @@ def test_interrupted_data_set_is_written_again(spark, tmp_path):
 def test_fewer_sales_than_one_customer(spark):
     assert generate.customers(spark, 999).count() == 0
     assert generate.sales(spark, 999).agg(F.min("customer_id"), F.max("customer_id")).first() == (1, 1)
+
+
+def test_failed_full_load_keeps_the_old_rows(spark):
+    inputs = tables.warehouse_inputs(spark, SMALL)
+    name = "warehouse.star_failed_load"
+    loads.full_load(spark, *inputs, table="star_failed_load")
+    before = spark.table(name).count()
+    last = inputs[0].agg(F.max("sale_id")).first()[0]
+    broken = inputs[0].withColumn("quantity", F.when(F.col("sale_id") == last, F.raise_error(F.lit("made to fail")).cast("int"))
+                                  .otherwise(F.col("quantity")))
+    with pytest.raises(Exception, match="made to fail"):
+        loads.full_load(spark, broken, *inputs[1:], table="star_failed_load")
+    assert spark.table(name).count() == before > 0
+    one_year = inputs[3].where("year = 2023")
+    report = loads.full_load(spark, *inputs[:3], one_year, table="star_failed_load")
+    assert [r[0] for r in spark.table(name).select("year").distinct().collect()] == [2023]
+    assert spark.table(name).count() == report.rows_loaded < before
+
+
+def test_null_keys_are_spread_over_tasks(spark):
+    facts = spark.range(30_000).select(F.col("id").alias("sale_id"), F.when(F.col("id") % 3 > 0, F.col("id")).alias("k"))
+    dim = spark.range(30_000).select(F.col("id").alias("k"), F.lit("x").alias("name"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffles = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        joined = join_dimension(facts, dim, "k", "left", max_broadcast_rows=0)
+        sizes = [r[1] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert joined.where("name is null").count() == 10_000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffles)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(sizes) == 30_000 and max(sizes) < 3_000

@@ -9,7 +9,6 @@ the few dimension rows of those keys are replicated once per salt.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,22 +20,6 @@ from wareflow.sources.tables import WIDE_COLUMNS
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def input_rows(df: DataFrame) -> int | None:
-    """Rows in the Parquet files ``df`` reads (footers only), or None if unknown.
-
-    An upper bound on the rows reaching a join that never computes ``df``
-    itself, used to size samples.  Counted anew each time, since files can be
-    replaced in place.
-    """
-    files = df.inputFiles()
-    if not files:
-        return None
-    try:
-        return df.sparkSession.read.parquet(*files).count()
-    except AnalysisException:
-        return None
-
-
 def checked_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame | None:
     """``broadcast(dim)`` when it has at most ``max_rows`` rows, else None."""
     if max_rows <= 0:
@@ -44,32 +27,18 @@ def checked_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(dim) if dim.count() <= max_rows else None
 
 
-def hot_keys(fact: DataFrame, key: str, min_share: float = 0.001,
-             sample_fraction: float | None = None, seed: int = 17,
-             target_sample_rows: int = 2_000_000) -> list:
-    """Keys holding at least ``min_share`` of the fact rows, estimated from a sample.
+def hot_keys(fact: DataFrame, key: str, min_share: float = 0.001) -> list:
+    """Keys holding about ``min_share`` of the fact rows or more.
 
-    The sample fraction is sized from the row count of the fact's input
-    files to draw about ``target_sample_rows`` keys, enough to see any key
-    above ``min_share`` many times.  At most ``1 / min_share`` keys can qualify, so the list is
-    bounded no matter how large the table is.  Which keys count as hot only
-    steers the execution; the join result does not depend on it.
+    One pass with a frequent-items sketch, merged across tasks: neither the
+    number of rows nor the number of keys matters, and at most ``1 / min_share``
+    keys can qualify.  Which keys count as hot only steers the execution; the
+    join result does not depend on it.
     """
-    if sample_fraction is None:
-        rows = input_rows(fact)
-        sample_fraction = 0.01 if rows is None else min(1.0, target_sample_rows / max(1, rows))
-    keyed = fact.select(key).where(F.col(key).isNotNull())
-    sampled = keyed.sample(withReplacement=False, fraction=sample_fraction, seed=seed)
-    sample_rows = sampled.count()
-    if sample_rows == 0:
-        return []
-    threshold = max(2, int(min_share * sample_rows))
-    rows = (sampled.groupBy(key).count()
-            .where(F.col("count") >= threshold)
-            .orderBy(F.desc("count"))
-            .limit(int(1 / min_share))
-            .collect())
-    return [r[key] for r in rows]
+    most = int(1 / min_share)
+    found = (fact.select(F.col(key).alias("key")).where("key is not null")
+             .agg(F.expr(f"approx_top_k(key, {most}, {10 * most})").alias("top"), F.count("*").alias("rows")).first())
+    return [item["item"] for item in found["top"] or [] if item["count"] >= max(2, min_share * found["rows"])]
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str,
@@ -79,17 +48,16 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str,
     Fact rows of a hot key are spread over ``salt_buckets`` partitions by a
     deterministic hash of ``salt_from`` columns (so a retried task sends
     every row to the same place); the hot keys' dimension rows are
-    replicated once per bucket.  Other keys keep salt 0.
+    replicated once per bucket.  Null keys match nothing and are spread likewise;
+    other keys keep salt 0.
     """
-    if not keys:
-        return fact.join(dim, key, how)
     spark = fact.sparkSession
     key_type = fact.schema[key].dataType
     hot = spark.createDataFrame([(k,) for k in keys], f"{key} {key_type.simpleString()}")
     hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
     salt_cols = salt_from or [c for c in fact.columns if c != key]
     salted_fact = (fact.join(hot, key, "left")
-                   .withColumn("_salt", F.when(F.col("_hot"),
+                   .withColumn("_salt", F.when(F.col("_hot") | F.col(key).isNull(),
                                                F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets)))
                                .otherwise(F.lit(0).cast("long")))
                    .drop("_hot"))
@@ -148,9 +116,8 @@ def denormalize(sales: DataFrame, customers: DataFrame, products: DataFrame,
 def join_on_keys(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                  how: str = "inner") -> DataFrame:
     """Join on differently named keys and keep only the fact's key column."""
-    small = checked_broadcast(dim)
-    side = small if small is not None else dim
-    return fact.join(side, fact[fact_key] == side[dim_key], how).drop(side[dim_key])
+    joined = join_dimension(fact, dim.withColumnRenamed(dim_key, fact_key), fact_key, how)
+    return joined.select(*fact.columns, *[c for c in dim.columns if c != dim_key])
 
 
 def prefixed(df: DataFrame, prefix: str, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -1,7 +1,7 @@
 """Loading the wide sales table: full loads, rebuilds, appends and upserts.
 
-* :func:`full_load` empties the year-partitioned star table (keeping its
-  schema) and inserts the inner-joined sales.
+* :func:`full_load` replaces the rows of the year-partitioned star table
+  (keeping its schema) with the inner-joined sales.
 * :func:`rebuild_by_month` drops and recreates a (year, month)-partitioned
   table from the left-joined sales, so every sale is kept.
 * :func:`append_sample` and :func:`append_revisions` add stamped rows
@@ -23,6 +23,7 @@ from wareflow.operators.dedupe import distinct_rows, latest_by
 from wareflow.operators.joins import denormalize
 from wareflow.operators.sampling import exact_sample, sample_size
 from wareflow.plans import warehouse as wh
+from wareflow.session import checkpoint_root
 from wareflow.sources import tables
 
 STAR_TABLE = "star_sales"
@@ -42,25 +43,21 @@ def full_load(spark: SparkSession, sales: DataFrame, customers: DataFrame, produ
               scale_gb: int = 1, schema_name: str = "star") -> wh.LoadReport:
     """Replace the star table's contents with the inner-joined sales.
 
-    Inputs are validated before the target is touched, so a bad input
-    leaves the table as it was.  The table is then emptied (schema kept)
-    and refilled with a static overwrite, so partitions absent from the
-    new data disappear too.  If the table has gained an ``update_ts``
-    column it is kept and filled with 0.
+    A load that fails, at validation or midway, leaves the table as it was;
+    partitions absent from the new data disappear with the others.  If the
+    table has gained an ``update_ts`` column it is kept and filled with 0.
     """
     clock = wh.Stopwatch()
     sales, customers, products, dates = _validated(sales, customers, products, dates)
     wh.ensure_database(spark, database)
     name = wh.qualified(database, table)
-    if not wh.truncate_if_exists(spark, name):
-        wh.create_wide_table(spark, name, ["year"])
+    wh.create_wide_table(spark, name, ["year"])
     wide = denormalize(sales, customers, products, dates, how="inner")
     target_cols = spark.table(name).columns
     if "update_ts" in target_cols:
         wide = wide.withColumn("update_ts", F.lit(0.0))
     clustered = wh.cluster_for_write(wide, ["year"]).select(*target_cols)
-    with wh.overwrite_mode(spark, "static"):
-        rows = wh.write_observed(clustered, lambda df: df.write.insertInto(name, overwrite=True))
+    rows = wh.replace_rows(spark, name, clustered, "year")
     return wh.LoadReport("full", name, rows, clock.seconds(), scale_gb, schema_name)
 
 
@@ -83,7 +80,7 @@ def rebuild_by_month(spark: SparkSession, sales: DataFrame, customers: DataFrame
 
 
 def append_rows(spark: SparkSession, name: str, wide_rows: DataFrame, update_ts) -> int:
-    """Append wide rows stamped with ``update_ts`` (a value or a column)."""
+    """Append wide rows stamped with ``update_ts`` (a value or a column), in few sorted files per partition."""
     wh.add_update_ts(spark, name)
     stamp = update_ts if not isinstance(update_ts, (int, float)) else F.lit(float(update_ts))
     target_cols = spark.table(name).columns
@@ -91,7 +88,8 @@ def append_rows(spark: SparkSession, name: str, wide_rows: DataFrame, update_ts)
     for c in target_cols:
         if c not in batch.columns:
             batch = batch.withColumn(c, F.lit(None).cast(spark.table(name).schema[c].dataType))
-    return wh.write_observed(batch.select(*target_cols), lambda df: df.write.insertInto(name))
+    clustered = wh.cluster_for_write(batch.select(*target_cols), wh.partition_columns(spark, name))
+    return wh.write_observed(clustered, lambda df: df.write.insertInto(name))
 
 
 def append_sample(spark: SparkSession, identified_sales: DataFrame, customers: DataFrame,
@@ -115,15 +113,10 @@ def append_sample(spark: SparkSession, identified_sales: DataFrame, customers: D
 
 def append_revisions(spark: SparkSession, revisions: DataFrame, customers: DataFrame,
                      products: DataFrame, dates: DataFrame, name: str) -> wh.LoadReport:
-    """Append every revision (inner-joined) with its own ``update_ts``, batch by batch."""
+    """Append every revision (inner-joined) with its own ``update_ts``; all batches go in one write."""
     clock = wh.Stopwatch()
-    wh.add_update_ts(spark, name)
-    batches = sorted(r[0] for r in revisions.select("batch_no").distinct().collect())
-    rows = 0
-    for batch_no in batches:
-        batch = revisions.where(F.col("batch_no") == batch_no)
-        wide = _denormalize_keep(batch, customers, products, dates, "inner")
-        rows += append_rows(spark, name, wide, F.col("update_ts"))
+    wide = _denormalize_keep(revisions.where("batch_no is not null"), customers, products, dates, "inner")
+    rows = append_rows(spark, name, wide, F.col("update_ts"))
     return wh.LoadReport("incremental", name, rows, clock.seconds())
 
 
@@ -185,57 +178,52 @@ def _partition_filter(parts: list[tuple]):
     return cond
 
 
-def _partition_spec(year, month) -> str:
-    y = "NULL" if year is None else int(year)
-    m = "NULL" if month is None else int(month)
-    return f"year = {y}, month = {m}"
-
-
 def merge_latest(spark: SparkSession, name: str, revisions: DataFrame, customers: DataFrame,
                  products: DataFrame, dates: DataFrame) -> wh.LoadReport:
     """Upsert revisions into the (year, month)-partitioned current table.
 
     Only partitions holding an old or a new version of a revised sale are
     rewritten (dynamic partition overwrite); partitions left without rows
-    are dropped.  The new partition contents are first written to a
-    staging table, which cuts the lineage to the table being overwritten.
-    Rerunning with the same revisions changes nothing.
+    are dropped.  One outer join of those partitions with the revisions picks
+    the later version of every sale.  The result is clustered into a staging
+    table, which cuts the lineage to the table being overwritten, and copied
+    from there without another shuffle.  Rerunning with the same revisions
+    changes nothing.
     """
     clock = wh.Stopwatch()
+    checkpoint_root(spark)
+    parts = ["year", "month"]
     current = spark.table(name)
     cols = current.columns
     incoming = _latest(revisions.select(*tables.SALE_COLUMNS, "update_ts", "rev_id"))
-    incoming = _denormalize_keep(incoming, customers, products, dates, "left",
-                                 ("update_ts", "rev_id")).persist()
-    touched = incoming.select("sale_id")
-    old = current.join(touched, "sale_id", "left_semi").persist()
-    winners = _latest(old.select(*cols).unionByName(incoming.select(*cols))).persist()
-    affected = sorted({(r[0], r[1]) for r in
-                       old.select("year", "month").unionByName(winners.select("year", "month"))
-                       .distinct().collect()}, key=lambda p: (p[0] is None, p[0] or 0, p[1] is None, p[1] or 0))
+    incoming = _denormalize_keep(incoming, customers, products, dates, "left", ("update_ts", "rev_id")).checkpoint()
+    old = current.select("sale_id", *parts).join(incoming.select("sale_id"), "sale_id", "left_semi")
+    affected = [tuple(r) for r in old.select(*parts).unionByName(incoming.select(*parts)).distinct().collect()]
     if not affected:
-        for frame in (old, winners, incoming):
-            frame.unpersist()
         return wh.LoadReport("upsert", name, 0, clock.seconds())
-    kept = current.where(_partition_filter(affected)).join(touched, "sale_id", "left_anti")
+
+    def version(row: str):
+        rest = [F.col(f"{row}.{c}") for c in cols if c not in ("update_ts", "rev_id")]
+        return F.struct(F.col(f"{row}.update_ts"), F.coalesce(f"{row}.rev_id", F.lit(-1)), *rest)
+
+    stored = current.where(_partition_filter(affected)).select("sale_id", F.struct(*cols).alias("stored"))
+    revised = incoming.select("sale_id", F.struct(*cols).alias("revised"))
+    later = F.col("stored").isNull() | (F.col("revised").isNotNull() & (version("revised") > version("stored")))
+    merged = (stored.join(revised, "sale_id", "full")
+              .select(F.when(later, F.col("revised")).otherwise(F.col("stored")).alias("row")).select("row.*"))
     staging = f"{name}_staging_{uuid.uuid4().hex[:10]}"
-    database = name.split(".")[0]
-    wh.ensure_database(spark, database)
     try:
-        (kept.select(*cols).unionByName(winners.select(*cols))
-         .write.format("parquet").saveAsTable(staging))
+        wh.cluster_for_write(merged, parts).write.format("parquet").saveAsTable(staging)
         staged = spark.table(staging)
-        present = {(r[0], r[1]) for r in staged.select("year", "month").distinct().collect()}
+        present = {tuple(r) for r in staged.select(*parts).distinct().collect()}
         with wh.overwrite_mode(spark, "dynamic"):
-            rows = wh.write_observed(wh.cluster_for_write(staged, ["year", "month"]).select(*cols),
+            rows = wh.write_observed(staged.select(*cols).sortWithinPartitions(*parts, *wh.SORT_KEY),
                                      lambda df: df.write.insertInto(name, overwrite=True))
         for year, month in affected:
             if (year, month) not in present:
-                spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({_partition_spec(year, month)})")
+                wh.drop_partition(spark, name, year=year, month=month)
     finally:
         wh.drop_table(spark, staging)
-        for frame in (old, winners, incoming):
-            frame.unpersist()
     return wh.LoadReport("upsert", name, rows, clock.seconds())
 
 

@@ -8,7 +8,7 @@ non-NaN durations are valid.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wareflow.functions.numeric import round_half_away
@@ -91,12 +91,11 @@ def layout_measurements(runs: DataFrame, timings: DataFrame) -> DataFrame:
 def efficiency_relative(measurements: DataFrame) -> DataFrame:
     """Relative score per layout: the weighted score divided by the best layout's.
 
-    The best score is one scalar, computed first and applied as a literal.
+    The best score is a window maximum over the few layout rows, so the plan runs once.
     """
     raw = measurements.withColumn("_raw", relative_raw_score(F.col("etl_time"), F.col("query_time"),
                                                              F.col("throughput")))
-    best = raw.agg(F.max("_raw")).first()[0]
-    relative = F.col("_raw") / F.lit(best) if best is not None else F.lit(None).cast("double")
+    relative = F.col("_raw") / F.max("_raw").over(Window.partitionBy(F.lit(0)))
     return raw.select("schema", "etl_time", "query_time", "throughput", relative.alias("e_relative"))
 
 

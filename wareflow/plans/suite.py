@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from wareflow.functions.numeric import money_literal, zero_money
 from wareflow.operators.joins import join_dimension
+from wareflow.session import checkpoint_root
 from wareflow.sources import tables
 
 MONEY_SUM = "decimal(22,2)"
@@ -210,7 +211,9 @@ def run_top_customers_by_revenue(spark: SparkSession, data_dir: str, k: int = 10
                     .groupBy("customer_id")
                     .agg(F.count(F.lit(1)).alias("n_sales"),
                          F.sum("amount").cast(MONEY_SUM).alias("revenue")))
-    top = (per_customer.orderBy(F.desc_nulls_last("revenue"), F.asc("customer_id")).limit(k))
+    checkpoint_root(spark)
+    # Both joins below read the k stored winners, so the sales are aggregated once.
+    top = per_customer.orderBy(F.desc_nulls_last("revenue"), F.asc("customer_id")).limit(k).checkpoint()
     names = tables.customers(spark, data_dir).select("customer_id", "customer_name")
     # The k winners are broadcast into a scan of the customer dimension, so
     # the dimension is never shuffled to name k rows.

@@ -142,6 +142,33 @@ def write_observed(df: DataFrame, write) -> int:
     return int(obs.get["rows"])
 
 
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+
+
+def drop_partition(spark: SparkSession, name: str, **values) -> None:
+    spec = ", ".join(f"{c} = {'NULL' if v is None else int(v)}" for c, v in values.items())
+    spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
+
+
+def replace_rows(spark: SparkSession, name: str, df: DataFrame, column: str) -> int:
+    """Replace all rows of a table partitioned by ``column``; returns the rows written.
+
+    New partitions take the place of old ones when the write commits, and only then
+    are partitions dropped that the new rows lack, so a failed write leaves the
+    table as it was.
+    """
+    old = [r[0] for r in spark.table(name).select(column).distinct().collect()]
+    written = Observation()
+    counts = [F.count(F.when(F.col(column).eqNullSafe(F.lit(value)), 1)).alias(f"old_{i}") for i, value in enumerate(old)]
+    with overwrite_mode(spark, "dynamic"):
+        df.observe(written, F.count(F.lit(1)).alias("rows"), *counts).write.insertInto(name, overwrite=True)
+    for i, value in enumerate(old):
+        if not written.get[f"old_{i}"]:
+            drop_partition(spark, name, **{column: value})
+    return int(written.get["rows"])
+
+
 class Stopwatch:
     def __init__(self):
         self.start = time.perf_counter()

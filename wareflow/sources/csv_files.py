@@ -31,11 +31,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files whose header must name exactly the declared columns.
 
     ``enforceSchema=false`` makes Spark compare every file's header with
-    the schema; ``FAILFAST`` raises on the first malformed record.
+    the schema; ``FAILFAST`` raises on the first malformed record.  Only text can
+    hold line breaks, so files without text columns are split over tasks.
     """
+    text = any(isinstance(f.dataType, T.StringType) for f in schema.fields)
     return (spark.read.options(**_COMMON).schema(schema)
             .option("enforceSchema", "false").option("mode", "FAILFAST")
-            .option("multiLine", "true")
+            .option("multiLine", text)
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("nullValue", _UNQUOTED_EMPTY).option("emptyValue", "")
             .csv(path))
