@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from wareflow.operators import generate
 from wareflow.operators.joins import join_dimension
 from wareflow.operators.sampling import exact_sample
 from wareflow.plans import cpu, experiments, loads
+from wareflow.plans import revisions as restate
 from wareflow.sources import tables
 from wareflow.streaming import jobs
 
@@ -95,3 +97,37 @@ def test_null_keys_are_spread_over_tasks(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert sum(sizes) == 30_000 and max(sizes) < 3_000
+
+
+def test_csv_delivery_loads_or_leaves_the_table(spark, tmp_path):
+    files = {
+        "sales": "sale_id,customer_id,product_id,date_id,quantity,amount\n1,7,3,20230105,2,10.50\n2,,3,20230105,1,4.00\n3,7,9,20230105,1,4.00\n",
+        "customers": 'customer_id,full_name,city\n7,"Ann ""A"", \nB ",""\n',
+        "products": "product_id,category\n3,Toys\n",
+        "dates": "date_id,year,month\n20230105,2023,1\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    report = loads.load_from_csv(spark, str(tmp_path), table="csv_delivery")
+    expected = [(1, 7, 'Ann "A", \nB ', "", 3, "Toys", 20230105, 2023, 1, 2, Decimal("10.50"))]
+    read = lambda: [tuple(r) for r in spark.table(report.table).select(*tables.WIDE_COLUMNS).collect()]
+    assert read() == expected and report.rows_loaded == 1
+    for broken in (files["sales"].replace("10.50", "ten"), files["sales"].replace("quantity", "pieces")):
+        (tmp_path / "sales").write_text(broken)
+        with pytest.raises(Exception):
+            loads.load_from_csv(spark, str(tmp_path), table="csv_delivery")
+        assert read() == expected
+
+
+def test_batches_restate_months(spark):
+    columns = "sale_id long, customer_id long, product_id long, date_id long, quantity int, amount decimal(12,2)"
+    ten, six = Decimal("10.00"), Decimal("6.00")
+    sales = spark.createDataFrame([(1, 7, 3, 20230105, 1, ten), (1, 7, 3, 20230105, 1, ten), (2, 7, 3, None, 1, None)], columns)
+    late = [(1, 7, 3, 20230201, 1, six, 50.0, 1, 1), (1, 7, 3, 20230105, 1, ten, 40.0, 2, 2), (2, 7, 3, 20230201, 1, six, 60.0, 3, 2)]
+    revisions = spark.createDataFrame(late, columns + ", update_ts double, rev_id long, batch_no int")
+    dates = spark.createDataFrame([(20230105, 2023, 1), (20230201, 2023, 2)], "date_id long, year int, month int")
+    found = restate.revenue_restatements(sales, revisions, dates).collect()
+    none = Decimal("0.00")
+    assert {tuple(r) for r in found} == {
+        (1, 2023, 1, 0, none, -1, -ten), (1, 2023, 2, 1, six, 1, six),
+        (2, None, None, 0, none, -1, none), (2, 2023, 2, 2, 2 * six, 1, six)} and len(found) == 4

@@ -18,17 +18,25 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wareflow.operators.dedupe import distinct_rows, latest_by
-from wareflow.operators.joins import denormalize
+from wareflow.operators.joins import denormalize, join_on_keys, prefixed
 from wareflow.operators.sampling import exact_sample, sample_size
 from wareflow.plans import warehouse as wh
 from wareflow.session import checkpoint_root
 from wareflow.sources import tables
+from wareflow.sources.csv_files import read_csv
 
 STAR_TABLE = "star_sales"
 MONTH_TABLE = "sales_by_month"
 CURRENT_TABLE = "sales_current"
+CSV_DELIVERY = {
+    "sales": tables.SALES_SCHEMA,
+    "customers": T.StructType().add("customer_id", "long").add("full_name", "string").add("city", "string"),
+    "products": T.StructType().add("product_id", "long").add("category", "string"),
+    "dates": tables.DATES_SCHEMA,
+}
 
 
 def _validated(sales, customers, products, dates):
@@ -49,10 +57,15 @@ def full_load(spark: SparkSession, sales: DataFrame, customers: DataFrame, produ
     """
     clock = wh.Stopwatch()
     sales, customers, products, dates = _validated(sales, customers, products, dates)
+    wide = denormalize(sales, customers, products, dates, how="inner")
+    return _replace_star(spark, wide, clock, database, table, scale_gb, schema_name)
+
+
+def _replace_star(spark: SparkSession, wide: DataFrame, clock: wh.Stopwatch, database: str, table: str,
+                  scale_gb: int, schema_name: str) -> wh.LoadReport:
     wh.ensure_database(spark, database)
     name = wh.qualified(database, table)
     wh.create_wide_table(spark, name, ["year"])
-    wide = denormalize(sales, customers, products, dates, how="inner")
     target_cols = spark.table(name).columns
     if "update_ts" in target_cols:
         wide = wide.withColumn("update_ts", F.lit(0.0))
@@ -61,6 +74,23 @@ def full_load(spark: SparkSession, sales: DataFrame, customers: DataFrame, produ
     return wh.LoadReport("full", name, rows, clock.seconds(), scale_gb, schema_name)
 
 
+def load_from_csv(spark: SparkSession, folder: str, database: str = wh.DEFAULT_DATABASE,
+                  table: str = "star_sales_from_csv", scale_gb: int = 1) -> wh.LoadReport:
+    """Full load from CSV deliveries ``sales``, ``customers``, ``products`` and ``dates`` in ``folder``.
+
+    Customers arrive as (customer_id, full_name, city), products as (product_id,
+    category); their columns are prefixed to the warehouse's names.  A missing
+    file, another header or a value that doesn't convert fails the load and leaves
+    the table as it was.
+    """
+    clock = wh.Stopwatch()
+    sales, customers, products, dates = (read_csv(spark, f"{folder}/{name}", schema) for name, schema in CSV_DELIVERY.items())
+    wide = join_on_keys(sales, prefixed(customers, "customer_"), "customer_id", "customer_customer_id")
+    wide = join_on_keys(wide, prefixed(products, "product_"), "product_id", "product_product_id")
+    wide = join_on_keys(wide, dates, "date_id", "date_id").withColumnRenamed("customer_full_name", "customer_name")
+    return _replace_star(spark, wide.select(*tables.WIDE_COLUMNS), clock, database, table, scale_gb, "star")
+
+
 def rebuild_by_month(spark: SparkSession, sales: DataFrame, customers: DataFrame,
                      products: DataFrame, dates: DataFrame, database: str = wh.DEFAULT_DATABASE,
                      table: str = MONTH_TABLE, scale_gb: int = 1,

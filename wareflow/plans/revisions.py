@@ -6,12 +6,55 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wareflow.operators.dedupe import latest_by
+from wareflow.operators.joins import join_dimension
 from wareflow.sources import tables
 
 REVISION_COLUMNS = [f.name for f in tables.REVISIONS_SCHEMA.fields]
 CONTENT = ["customer_id", "product_id", "date_id", "quantity", "amount"]
 
 
+def revenue_restatements(sales: DataFrame, revisions: DataFrame, dates: DataFrame) -> DataFrame:
+    """Months whose sales or revenue each revision batch changed, with the totals after it.
+
+    A batch replaces a sale's version only by a later one (see
+    :func:`wareflow.plans.loads.latest_versions`), so late revisions change nothing.
+    Every replacement becomes one row taken from a month and one added to another;
+    these are summed per batch and month before totals run over the batches.
+    """
+    values = ["customer_id", "product_id", "date_id", "quantity", "amount"]
+    base = sales.select("sale_id", F.lit(None).cast("int").alias("batch_no"), F.lit(0.0).alias("update_ts"),
+                        F.lit(-1).cast("long").alias("rev_id"), *values)
+    versions = base.unionByName(revisions.where("batch_no is not null").select("sale_id", "batch_no", "update_ts", "rev_id", *values))
+    best = versions.groupBy("sale_id", "batch_no").agg(F.max(F.struct("update_ts", "rev_id", *values)).alias("version"))
+    arrivals = Window.partitionBy("sale_id").orderBy(F.asc_nulls_first("batch_no"))
+    steps = best.select("batch_no", F.max("version").over(arrivals.rowsBetween(Window.unboundedPreceding, 0)).alias("now"),
+                        F.max("version").over(arrivals.rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+
+    def moved(version: str, sign: int):
+        amount = F.coalesce(F.col(f"{version}.amount"), F.lit(0)).cast("decimal(22,2)") * sign
+        return F.struct(F.col(f"{version}.date_id").alias("date_id"), amount.alias("revenue"),
+                        F.when(F.col(version).isNotNull(), sign).otherwise(0).alias("sales"))
+
+    moves = (steps.where("before is null or now > before")
+             .select("batch_no", F.explode(F.array(moved("now", 1), moved("before", -1))).alias("move"))
+             .select("batch_no", "move.*").where("sales != 0")
+             .groupBy("batch_no", "date_id").agg(F.sum("sales").alias("sales"), F.sum("revenue").alias("revenue")))
+    monthly = (join_dimension(moves, dates.select("date_id", "year", "month"), "date_id", "left")
+               .groupBy("batch_no", "year", "month")
+               .agg(F.sum("sales").alias("sales_change"), F.sum("revenue").cast("decimal(22,2)").alias("revenue_change")))
+    so_far = Window.partitionBy("year", "month").orderBy(F.asc_nulls_first("batch_no")).rowsBetween(Window.unboundedPreceding, 0)
+    return (monthly.withColumn("n_sales", F.sum("sales_change").over(so_far))
+            .withColumn("revenue", F.sum("revenue_change").over(so_far).cast("decimal(22,2)"))
+            .where("batch_no is not null and (sales_change != 0 or revenue_change != 0)")
+            .select("batch_no", "year", "month", "n_sales", "revenue", "sales_change", "revenue_change"))
+
+
+def run_revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each revision batch restates the monthly revenue."""
+    return revenue_restatements(tables.sales(spark, data_dir), tables.read_input(spark, data_dir, "sale_revisions"),
+                                tables.dates(spark, data_dir))
+
+
 def latest_revision(revisions: DataFrame) -> DataFrame:
     """Per sale, the revision with the greatest ``update_ts``, then ``rev_id``."""
     return latest_by(revisions.select(*REVISION_COLUMNS), ["sale_id"], ["update_ts", "rev_id"])
