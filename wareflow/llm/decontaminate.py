@@ -30,26 +30,23 @@ def word_codes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def seeds(codes: Column) -> Column:
-    """Seed hashes of an array of word codes: every mask at the first place, then at the next one."""
-    places = F.size(codes) - len(MASKS[0]) + 1
-
-    def at(place: Column) -> Column:
-        return F.array(*[F.xxhash64(F.lit(number), *[F.get(codes, place + i) for i, kept in enumerate(mask) if kept == "1"])
-                         for number, mask in enumerate(MASKS)])
-
-    return F.flatten(F.transform(F.slice(F.sequence(F.lit(0), F.greatest(places, F.lit(1)) - 1), F.lit(1),
-                                         F.greatest(places, F.lit(0))), at))
-
-
 def _small(df: DataFrame, rows: int) -> DataFrame:
     """Broadcast ``df`` if its counted ``rows`` stay below the bound; else leave the join to shuffle."""
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
 def _seed_rows(texts: DataFrame, key: str, place: str) -> DataFrame:
-    rows = texts.select(key, F.posexplode(computed_once(word_codes(F.col("text")), seeds)).alias("number", "seed"))
-    return rows.select(key, "seed", F.floor(F.col("number") / len(MASKS)).cast("int").alias(place))
+    """``key``, ``place`` and seed for every mask at every word of the texts where a mask fits.
+
+    Places become rows before they are hashed: the hashes are then compiled
+    expressions over one row, where a lambda over an array would be interpreted.
+    """
+    codes = texts.select(key, word_codes(F.col("text")).alias("codes"))
+    last = F.size("codes") - len(MASKS[0])
+    places = codes.select(key, "codes", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias(place))
+    hashes = [F.xxhash64(F.lit(number), *[F.get("codes", F.col(place) + i) for i, kept in enumerate(mask) if kept == "1"])
+              for number, mask in enumerate(MASKS)]
+    return places.select(key, place, F.explode(F.array(*hashes)).alias("seed"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, enough: int = 40) -> DataFrame:
