@@ -263,6 +263,20 @@ def links_within(sets: DataFrame, families: DataFrame, percent: int) -> DataFram
     return found.union(rest)
 
 
+def links_to_first(equal: DataFrame, parts: int = 64) -> DataFrame:
+    """A link (a, b) from every row but the smallest id of each group in ``equal`` (id, same).
+
+    Groups are cut into ``parts`` first: members link to the smallest id of their
+    part, and those to the group's, so no task meets all members of a large group.
+    """
+    placed = equal.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)))
+    nearest = placed.groupBy("same", "part").agg(F.min("id").alias("near"), F.max("id").alias("last"))
+    within = placed.join(nearest.where("near < last"), ["same", "part"]).select(F.col("id").alias("a"), F.col("near").alias("b"))
+    firsts = nearest.groupBy("same").agg(F.min("near").alias("first"), F.max("near").alias("last")).where("first < last")
+    between = nearest.join(firsts.drop("last"), "same").select(F.col("near").alias("a"), F.col("first").alias("b"))
+    return within.union(between).where("a != b")
+
+
 def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
                        percent: int = 75) -> DataFrame:
     """Near-copy components of documents: exact, whatever the sizes of the groups.
@@ -279,8 +293,7 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     able = sets.where("shared > 0")
     # Equal sets collapse onto their smallest id; all their n-grams are shared, so the packed column is the whole set.
     whole = able.where("shared = n").select("id", F.struct(F.xxhash64("grams"), F.crc32("grams"), "n").alias("same"))
-    firsts = whole.groupBy("same").agg(F.min("id").alias("first"))
-    copies = whole.join(firsts, "same").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    copies = links_to_first(whole)
     copies = copies.checkpoint()
     distinct = able.join(copies, able["id"] == copies["a"], "left_anti")
     postings = distinct.select("id", F.explode("prefix").alias("gram"))
