@@ -78,10 +78,15 @@ def run_cpu_by_step(spark: SparkSession, data_dir: str, start: int | None = None
 
 def run_cpu_utilisation(spark: SparkSession, data_dir: str, end: int | None = None,
                         minutes: int = 10) -> DataFrame:
-    """Trailing-window utilisation per node; ``end`` defaults to the newest sample."""
-    clean = samples(spark, data_dir)
-    end = time_span(clean)[1] if end is None else end
-    return cpu_utilisation(clean, end, minutes)
+    """Trailing-window utilisation per node; ``end`` defaults to the newest sample.
+
+    The window's time range filters the stored samples before copies are removed, so
+    the scan skips older files and row groups.
+    """
+    stored = tables.read_input(spark, data_dir, "cpu_counters")
+    end = time_span(stored.where(~F.isnan("value")))[1] if end is None else end
+    recent = stored.where((F.col("ts") > end - 60 * minutes - ctr.LOOKBACK_SEC) & (F.col("ts") <= end))
+    return cpu_utilisation(ctr.clean_samples(recent), end, minutes)
 
 
 def run_cpu_first_instance(spark: SparkSession, data_dir: str, end: int | None = None,

@@ -24,7 +24,8 @@ from wareflow.operators.dedupe import distinct_rows, latest_by
 from wareflow.operators.joins import denormalize, join_on_keys, prefixed
 from wareflow.operators.sampling import exact_sample, sample_size
 from wareflow.plans import warehouse as wh
-from wareflow.session import checkpoint_root
+from wareflow.plans.load_log import default_log, log_load, read_log
+from wareflow.session import checkpoint_root, run_scratch
 from wareflow.sources import tables
 from wareflow.sources.csv_files import read_csv
 
@@ -323,16 +324,37 @@ def run_add_update_column(spark: SparkSession, data_dir: str, database: str = wh
 
 def run_incremental_append(spark: SparkSession, data_dir: str, database: str = wh.DEFAULT_DATABASE,
                            table: str = "star_sales_incremental", fraction: float = 0.1,
-                           seed: int = 42, batch_ts: float | None = None) -> DataFrame:
-    """Full load, then append a seeded 10% sample stamped with one load time."""
+                           seed: int = 42, batch_ts: float | None = None, log: str | None = None) -> DataFrame:
+    """Full load, then append a seeded 10% sample stamped with one load time.
+
+    Both loads are logged in ``log``, by default the warehouse's own load log.
+    """
+    log = log or default_log(spark)
     sales, customers, products, dates = tables.warehouse_inputs(spark, data_dir)
-    full_load(spark, sales, customers, products, dates, database=database, table=table)
+    log_load(spark, log, full_load(spark, sales, customers, products, dates, database=database, table=table))
     name = wh.qualified(database, table)
     identified = tables.read_with_identity(spark, data_dir, "sale_records")
-    append_sample(spark, identified, customers, products, dates, name, fraction, seed, batch_ts)
+    log_load(spark, log, append_sample(spark, identified, customers, products, dates, name, fraction, seed, batch_ts))
     return _wide(spark, name, ("update_ts",))
 
 
+def run_load_log(spark: SparkSession, data_dir: str, database: str = wh.DEFAULT_DATABASE, scale_gb: int = 1,
+                 log: str | None = None) -> DataFrame:
+    """The log after a full load, an append of all revisions and a rebuild by month.
+
+    Without ``log`` a new one is started; with it, three rows are added to those it holds.
+    """
+    log = log or run_scratch(spark, "load-log")
+    inputs = tables.warehouse_inputs(spark, data_dir)
+    star = "star_sales_logged"
+    log_load(spark, log, full_load(spark, *inputs, database=database, table=star, scale_gb=scale_gb), scale_gb)
+    revisions = tables.read_input(spark, data_dir, "sale_revisions")
+    log_load(spark, log, append_revisions(spark, revisions, *inputs[1:], wh.qualified(database, star)), scale_gb)
+    log_load(spark, log, rebuild_by_month(spark, *inputs, database=database, table="sales_by_month_logged",
+                                          scale_gb=scale_gb), scale_gb)
+    return read_log(spark, log)
+
+
 def run_revision_append(spark: SparkSession, data_dir: str, database: str = wh.DEFAULT_DATABASE,
                         table: str = "star_sales_revisions") -> DataFrame:
     """Full load, then append every revision batch in order with its own ``update_ts``."""

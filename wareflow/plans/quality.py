@@ -59,15 +59,13 @@ def write_validated(spark: SparkSession, sales: DataFrame, database: str,
     return name
 
 
-def orphan_report(sales: DataFrame, customers: DataFrame, products: DataFrame,
-                  dates: DataFrame) -> DataFrame:
-    """Null and unmatched foreign keys per dimension, with their amounts.
+def orphan_keys(sales: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
+    """Null and unmatched foreign keys, each with its sales (n) and their amount.
 
     Match flags come from key-only joins (broadcast when the dimension is
     small).  Only null or unmatched rows, a small share, reach the
     aggregation by key.
     """
-    spark = sales.sparkSession
     flagged = sales.select("customer_id", "product_id", "date_id", "amount")
     for key, dim, flag in [("customer_id", customers, "_c"), ("product_id", products, "_p"),
                            ("date_id", dates, "_d")]:
@@ -79,14 +77,17 @@ def orphan_report(sales: DataFrame, customers: DataFrame, products: DataFrame,
                                 ("date", "date_id", "_d")]])
     bad = (flagged.select(F.explode(entries).alias("e")).select("e.*")
            .where(F.col("key_value").isNull() | ~F.col("matched")))
-    per_key = bad.groupBy("key_name", "key_value").agg(F.count(F.lit(1)).alias("n"),
-                                                      F.sum("amount").alias("amount"))
+    return bad.groupBy("key_name", "key_value").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+
+
+def orphan_summary(per_key: DataFrame) -> DataFrame:
+    """One row per dimension from the rows of :func:`orphan_keys`."""
     summary = per_key.groupBy("key_name").agg(
         F.sum(F.when(F.col("key_value").isNull(), F.col("n")).otherwise(0)).alias("n_null"),
         F.sum(F.when(F.col("key_value").isNotNull(), F.col("n")).otherwise(0)).alias("n_unmatched"),
         F.count(F.col("key_value")).alias("n_unmatched_keys"),
         F.sum(F.when(F.col("key_value").isNotNull(), F.col("amount"))).alias("unmatched_amount"))
-    names = spark.createDataFrame([("customer",), ("product",), ("date",)], "key_name string")
+    names = per_key.sparkSession.createDataFrame([("customer",), ("product",), ("date",)], "key_name string")
     return (names.join(summary, "key_name", "left")
             .select("key_name",
                     F.coalesce("n_null", F.lit(0)).cast("long").alias("n_null"),
@@ -96,6 +97,11 @@ def orphan_report(sales: DataFrame, customers: DataFrame, products: DataFrame,
                     .alias("unmatched_amount")))
 
 
+def orphan_report(sales: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
+    """Null and unmatched foreign keys per dimension, with their amounts."""
+    return orphan_summary(orphan_keys(sales, customers, products, dates))
+
+
 # ------------------------------------------------------------ jobs on a data folder
 
 def run_sale_dedupe(spark: SparkSession, data_dir: str, database: str = wh.DEFAULT_DATABASE,

@@ -12,6 +12,8 @@ replayed micro-batch rewrites exactly what it wrote before.
   streaming aggregation after stateful deduplication, the complete result
   rewritten per micro-batch.
 * replies -> points and quarantine: per-batch folders keyed by batch id.
+* sales -> orphan report: the bad keys of each micro-batch are stored, and
+  the report sums what is stored.
 * counters -> utilisation per step: samples are stored per batch, and the
   hours whose steps a batch can change are recomputed and overwritten, so
   samples count however late they arrive.
@@ -26,13 +28,14 @@ from pyspark.sql import functions as F
 
 from wareflow.operators import counters as ctr
 from wareflow.operators.joins import DEFAULT_BROADCAST_ROWS, checked_broadcast
-from wareflow.plans import loads, replies
+from wareflow.plans import loads, quality, replies
 from wareflow.plans import warehouse as wh
 from wareflow.session import run_scratch
 from wareflow.sources import tables
 from wareflow.sources.history import path_exists
 
 HOUR = 3600
+ORPHAN_KEYS_SCHEMA = "key_name string, key_value long, n long, amount decimal(22,2)"
 
 
 def _is_folder(batch: DataFrame, path: str) -> bool:
@@ -164,6 +167,33 @@ def reply_flatten(spark: SparkSession, data_dir: str, out_path: str, checkpoint:
     return points, quarantine
 
 
+def stored_orphans(spark: SparkSession, out_path: str) -> DataFrame:
+    """Orphan report over the micro-batches finished so far; readable while the stream runs."""
+    if not path_exists(spark, out_path):
+        return quality.orphan_summary(spark.createDataFrame([], ORPHAN_KEYS_SCHEMA))
+    stored = spark.read.schema(ORPHAN_KEYS_SCHEMA).parquet(out_path)
+    per_key = stored.groupBy("key_name", "key_value").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
+    return quality.orphan_summary(per_key)
+
+
+def orphan_report(spark: SparkSession, data_dir: str, out_path: str, checkpoint: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running counts of null and unmatched keys in arriving sales.
+
+    Each micro-batch stores its bad keys in a folder named by the batch, so a
+    replayed batch replaces its earlier attempt and no sale counts twice.
+    """
+    _, customers, products, dates = tables.warehouse_inputs(spark, data_dir)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        found = quality.orphan_keys(batch, customers, products, dates)
+        found.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    stream = table_stream(spark, data_dir, "sale_records", max_files_per_trigger)
+    _run_to_end(stream.writeStream.foreachBatch(store), checkpoint)
+    return stored_orphans(spark, out_path)
+
+
 def _runs(hours: list[int]) -> list[tuple[int, int]]:
     """Consecutive hours as (first, last) pairs."""
     runs = []
@@ -248,6 +278,11 @@ def run_stream_reply_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return points
 
 
+def run_stream_orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    scratch = run_scratch(spark, "stream-orphans")
+    return orphan_report(spark, data_dir, f"{scratch}/keys", f"{scratch}/checkpoint")
+
+
 def run_stream_cpu_utilisation(spark: SparkSession, data_dir: str, start: int | None = None,
                                end: int | None = None) -> DataFrame:
     """Streaming utilisation per node and step; the range defaults to the stored sample span."""
