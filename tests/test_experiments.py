@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import SMALL
@@ -76,3 +77,11 @@ def test_csv_dataset_round_trip(spark, tmp_path):
     assert parquet.count() == 4
     same = experiments.read_dataset(spark, str(tmp_path / "pq"))
     assert sorted(tuple(r) for r in data.sales.collect()) == sorted(tuple(r) for r in same.sales.collect())
+
+
+def test_timed_results_stay_on_the_cluster(spark, monkeypatch):
+    df = spark.range(1000).selectExpr("id", "assert_true(id >= 0) as checked")
+    monkeypatch.setattr(type(df), "collect", lambda self: pytest.fail("rows were fetched"))
+    assert experiments.time_action(df) > 0
+    with pytest.raises(Exception, match="is not true"):
+        experiments.time_action(spark.range(1000).selectExpr("assert_true(id < 999) as checked"))

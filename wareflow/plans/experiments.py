@@ -83,9 +83,9 @@ def read_dataset(spark: SparkSession, path: str, file_format: str = "parquet") -
 
 
 def time_action(df: DataFrame) -> float:
-    """Wall time of computing ``df`` and fetching its (small) result."""
+    """Wall time of computing every row of ``df``; the rows stay on the cluster."""
     start = time.perf_counter()
-    df.collect()
+    df.write.format("noop").mode("overwrite").save()
     return time.perf_counter() - start
 
 
