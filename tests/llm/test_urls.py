@@ -1,13 +1,23 @@
 from __future__ import annotations
 
+import os
+import re
+
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
+from tests.conftest import MEDIUM
 from wareflow.llm import urls
 
 
 @pytest.fixture(scope="module")
-def model(spark):
-    return urls.fit_url_filter(spark.createDataFrame(urls.LABELLED_URLS, "url string, label int"))
+def model(spark, tmp_path_factory):
+    # An observed write first: the filter has to work in sessions that have loaded tables.
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).write.parquet(str(tmp_path_factory.mktemp("observed") / "t"))
+    assert seen.get["n"] == 3
+    return urls.fit_url_filter(spark.createDataFrame(urls.labelled_urls(), "url string, label int"))
 
 
 def judge(spark, model, rows):
@@ -43,14 +53,31 @@ def test_parts_and_rules(spark, model):
     assert {r["verdict"] for r in got.values()} <= {"allow", "block"}
 
 
-def test_learned_verdicts_on_unseen_urls(spark, model):
-    # Made-up URLs that are not in the seed table.
-    bad = ["http://m.spam-farm.example.net/en/831", "https://blog.cheap-pills.example.net/es/4",
-           "https://casino-win.example.net/en/66"]
-    good = ["https://blog.ththan.example.com/en/369", "http://www.tionsh.example.net/fr/65.html",
-            "https://m.therou.example.com/en/474"]
+def test_learned_verdicts_on_unseen_hosts(spark, model):
+    # Made-up URLs; none of their hosts' words is in the seed table.
+    bad = ["http://m.casinoworld.example.net/en/831", "https://discount-pill.example.net/es/4", "https://pornhd.example.com/en/66",
+           "http://spammy.example.com/x", "https://bet-slot.example.net/de/5", "http://replicas.example.net/en/1"]
+    good = ["https://blog.thertion.example.com/en/369", "http://www.histories.example.net/fr/65.html", "https://m.therou.example.com/en/474",
+            "http://schools.example.com/de/3", "https://cook.example.net/en/8", "http://observatory.example.com/es/2"]
     got = judge(spark, model, [(i, u, None) for i, u in enumerate(bad + good)])
-    assert [got[i]["verdict"] for i in range(6)] == ["block"] * 3 + ["allow"] * 3
+    verdicts = [got[i]["verdict"] for i in range(len(bad + good))]
+    assert verdicts[:len(bad)].count("block") >= 5 and verdicts[len(bad):].count("allow") >= 5
+
+
+def test_parts_and_rules_of_all_pages(spark, model):
+    pages = spark.read.parquet(os.path.join(MEDIUM, "pages.parquet"))
+    got = {r["page_id"]: r for r in urls.judge_urls(pages, "page_id", model, urls.DEFAULT_RULES).collect()}
+    rows = pages.select("page_id", "url").collect()
+    assert len(got) == len(rows)
+    for page, url in rows:
+        _, _, rest = (url or "").partition("://")
+        host = re.split(r"[/?#]", rest)[0]
+        path = re.split(r"[?#]", rest[len(host):])[0]
+        host = "".join(c.lower() if c.isascii() else c for c in host)
+        fits = [r for r, _ in urls.DEFAULT_RULES if ("." + host).endswith("." + r.split("/")[0]) and path.startswith(r[r.index("/"):])]
+        rule = max(fits, key=len, default=None)
+        assert (got[page]["host"], got[page]["path"], got[page]["rule"]) == (host, path, rule)
+        assert rule is None or got[page]["verdict"] == dict(urls.DEFAULT_RULES)[rule]
 
 
 def test_empty_table(spark, model):

@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wareflow.session import run_scratch
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # (host and path prefix, verdict); the longest rule that fits a URL wins.
@@ -27,33 +29,24 @@ DEFAULT_RULES = [
     ("com/de/", "block"),
 ]
 
-# Invented URLs with their labels (1: block); the seed table the filter is fitted from.
-LABELLED_URLS = [
-    ("https://spam-farm.example.net/en/12", 1),
-    ("http://www.spam-farm.example.com/fr/3?page=2", 1),
-    ("https://link-farm.example.com/en/77", 1),
-    ("http://cheap-pills.example.net/en/450", 1),
-    ("https://www.cheap-pills.example.com/de/8", 1),
-    ("http://cheap-watches.example.com/en/5", 1),
-    ("https://online-pills.example.net/buy/31", 1),
-    ("https://casino-bonus.example.net/en/9", 1),
-    ("http://free-casino.example.com/win/2", 1),
-    ("https://adult-chat.example.com/en/18", 1),
-    ("http://xxx-videos.example.net/en/40", 1),
-    ("http://seo-links.example.com/buy/7", 1),
-    ("https://news.example.com/en/12", 0),
-    ("http://www.library.example.net/en/3", 0),
-    ("https://blog.gardening.example.com/en/77", 0),
-    ("http://m.weather.example.net/en/450", 0),
-    ("https://www.history.example.com/de/8", 0),
-    ("http://school.example.com/en/5", 0),
-    ("https://recipes.example.net/fr/31", 0),
-    ("https://museum.example.net/es/9", 0),
-    ("http://forum.cycling.example.com/en/2", 0),
-    ("https://docs.example.com/en/18", 0),
-    ("http://blog.thertion.example.net/en/40", 0),
-    ("http://www.nation.example.com/en/7", 0),
-]
+# Words of invented hosts that the seed table blocks or allows.
+BLOCKED_WORDS = ["spam", "farm-links", "cheap-pills", "pills", "viagra", "cheap-watches", "replica-bags", "casino", "casino-bonus",
+                 "jackpot", "poker-win", "slots", "betting", "adult-chat", "xxx-videos", "porn", "sexcam", "escort", "seo-links",
+                 "buy-followers", "free-money", "payday-loans", "crypto-doubler", "keygen", "warez", "torrent-crack"]
+ALLOWED_WORDS = ["news", "library", "gardening", "weather", "history", "school", "recipes", "museum", "cycling", "docs", "nation",
+                 "university", "science", "travel", "health", "theatre", "poetry", "football", "railway", "city-council", "parliament",
+                 "hospital", "kitchen", "mountains", "birdwatching", "astronomy", "chess", "orchestra", "farming", "links-golf",
+                 "mother-and-child", "northern-stations", "heating", "reading", "stone-houses", "forest", "gathering", "thesis", "orient",
+                 "notions", "wheat", "another-thing", "bookshop", "cooking", "observer", "island", "winter", "tea-house", "printing",
+                 "the-thread", "lantern", "bridges", "inland-sea", "translation", "theory", "hands-on", "shore", "erosion", "blending"]
+PLACES = ["https://www.{}.example.com/en/{}", "http://{}.example.net/de/{}", "https://blog.{}.example.com/{}.html",
+          "http://m.{}.example.net/fr/{}?page=2", "https://the-{}.example.com/es/{}", "http://{}-online.example.net/en/{}"]
+
+
+def labelled_urls() -> list[tuple[str, int]]:
+    """The seed table that the filter is fitted from: every word in every place, with its label (1: block)."""
+    words = [(word, 1) for word in BLOCKED_WORDS] + [(word, 0) for word in ALLOWED_WORDS]
+    return [(place.format(word, (7 * i + 31 * k) % 500), label) for i, (word, label) in enumerate(words) for k, place in enumerate(PLACES)]
 
 
 def host_of(url: Column) -> Column:
@@ -92,10 +85,16 @@ def with_url_parts(df: DataFrame, url: str = "url") -> DataFrame:
 
 
 def fit_url_filter(labelled: DataFrame, features: int = 1 << 14, reg: float = 0.01) -> PipelineModel:
-    """Fit the filter from a small table of ``url`` and ``label`` (1: block, 0: allow)."""
+    """Fit the filter from a small table of ``url`` and ``label`` (1: block, 0: allow).
+
+    The model is stored and read again: a fresh one keeps its training summary, and with
+    it the session, which can't be sent to tasks once a write has been observed.
+    """
+    path = run_scratch(labelled.sparkSession, "url-filter")
     stages = [HashingTF(inputCol="grams", outputCol="features", numFeatures=features, binary=True),
               LogisticRegression(regParam=reg, maxIter=50)]
-    return Pipeline(stages=stages).fit(_grams(with_url_parts(labelled)).select("grams", "label"))
+    Pipeline(stages=stages).fit(_grams(with_url_parts(labelled)).select("grams", "label")).write().save(path)
+    return PipelineModel.load(path)
 
 
 def _grams(df: DataFrame) -> DataFrame:
@@ -124,6 +123,6 @@ def judge_urls(pages: DataFrame, key: str, model: PipelineModel, rules: list[tup
 
 def run_judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every crawled page of ``pages`` by its URL."""
-    labelled = spark.createDataFrame(LABELLED_URLS, "url string, label int")
+    labelled = spark.createDataFrame(labelled_urls(), "url string, label int")
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     return judge_urls(pages, "page_id", fit_url_filter(labelled), DEFAULT_RULES)
