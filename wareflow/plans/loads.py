@@ -16,7 +16,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,20 +96,28 @@ def rebuild_by_month(spark: SparkSession, sales: DataFrame, customers: DataFrame
                      products: DataFrame, dates: DataFrame, database: str = wh.DEFAULT_DATABASE,
                      table: str = MONTH_TABLE, scale_gb: int = 1,
                      schema_name: str = "star") -> wh.LoadReport:
-    """Drop and recreate the (year, month)-partitioned wide table, keeping every sale."""
+    """Drop and recreate the (year, month)-partitioned wide table, keeping every sale.
+
+    The new table is written under another name and takes over the old one's only when
+    it is complete, so a failed build leaves the old table, and whatever files it left
+    behind don't stop the next one.
+    """
     clock = wh.Stopwatch()
     sales, customers, products, dates = _validated(sales, customers, products, dates)
     wh.ensure_database(spark, database)
     name = wh.qualified(database, table)
-    wh.drop_table(spark, name)
     wide = denormalize(sales, customers, products, dates, how="left")
-    clustered = wh.cluster_for_write(wide, ["year", "month"])
-    rows = wh.write_observed(
-        clustered,
-        lambda df: df.write.format("parquet").partitionBy("year", "month").saveAsTable(name))
+    rows = wh.replace_table(spark, name, wh.cluster_for_write(wide, ["year", "month"]), ["year", "month"])
     return wh.LoadReport("full", name, rows, clock.seconds(), scale_gb, schema_name)
 
 
+def append_wide(spark: SparkSession, name: str, sales: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame) -> int:
+    """Append sales as they are, left-joined, to a stored wide table of the same columns; returns the rows written."""
+    wide = denormalize(sales, customers, products, dates, how="left")
+    clustered = wh.cluster_for_write(wide, wh.partition_columns(spark, name)).select(*spark.table(name).columns)
+    return wh.write_observed(clustered, lambda df: df.write.insertInto(name))
+
+
 def append_rows(spark: SparkSession, name: str, wide_rows: DataFrame, update_ts) -> int:
     """Append wide rows stamped with ``update_ts`` (a value or a column), in few sorted files per partition."""
     wh.add_update_ts(spark, name)
@@ -219,7 +227,7 @@ def merge_latest(spark: SparkSession, name: str, revisions: DataFrame, customers
     the later version of every sale.  The result is clustered into a staging
     table, which cuts the lineage to the table being overwritten, and copied
     from there without another shuffle.  Rerunning with the same revisions
-    changes nothing.
+    changes nothing, and after a stop at any point it completes the merge.
     """
     clock = wh.Stopwatch()
     checkpoint_root(spark)
@@ -241,7 +249,10 @@ def merge_latest(spark: SparkSession, name: str, revisions: DataFrame, customers
     revised = incoming.select("sale_id", F.struct(*cols).alias("revised"))
     later = F.col("stored").isNull() | (F.col("revised").isNotNull() & (version("revised") > version("stored")))
     merged = (stored.join(revised, "sale_id", "full")
-              .select(F.when(later, F.col("revised")).otherwise(F.col("stored")).alias("row")).select("row.*"))
+              .select("sale_id", F.when(later, F.col("revised")).otherwise(F.col("stored")).alias("row")))
+    # An interrupted merge can leave a moved sale in both its months; its latest version stays.
+    latest_first = Window.partitionBy("sale_id").orderBy(F.desc("row.update_ts"), F.desc_nulls_last("row.rev_id"))
+    merged = merged.withColumn("place", F.row_number().over(latest_first)).where("place = 1").select("row.*")
     staging = f"{name}_staging_{uuid.uuid4().hex[:10]}"
     try:
         wh.cluster_for_write(merged, parts).write.format("parquet").saveAsTable(staging)
@@ -301,14 +312,15 @@ def run_partition_file_report(spark: SparkSession, data_dir: str,
 def run_full_load_star(spark: SparkSession, data_dir: str, database: str = wh.DEFAULT_DATABASE,
                        table: str = STAR_TABLE) -> DataFrame:
     """Full load of the star table from a data folder; returns the table read back."""
-    full_load(spark, *tables.warehouse_inputs(spark, data_dir), database=database, table=table)
+    log_load(spark, default_log(spark), full_load(spark, *tables.warehouse_inputs(spark, data_dir), database=database, table=table))
     return _wide(spark, wh.qualified(database, table))
 
 
 def run_rebuild_by_month(spark: SparkSession, data_dir: str, database: str = wh.DEFAULT_DATABASE,
                          table: str = MONTH_TABLE) -> DataFrame:
     """Rebuild the month-partitioned wide table; returns it read back."""
-    rebuild_by_month(spark, *tables.warehouse_inputs(spark, data_dir), database=database, table=table)
+    report = rebuild_by_month(spark, *tables.warehouse_inputs(spark, data_dir), database=database, table=table)
+    log_load(spark, default_log(spark), report)
     return _wide(spark, wh.qualified(database, table))
 
 
@@ -359,10 +371,11 @@ def run_revision_append(spark: SparkSession, data_dir: str, database: str = wh.D
                         table: str = "star_sales_revisions") -> DataFrame:
     """Full load, then append every revision batch in order with its own ``update_ts``."""
     sales, customers, products, dates = tables.warehouse_inputs(spark, data_dir)
-    full_load(spark, sales, customers, products, dates, database=database, table=table)
+    log = default_log(spark)
+    log_load(spark, log, full_load(spark, sales, customers, products, dates, database=database, table=table))
     name = wh.qualified(database, table)
     revisions = tables.read_input(spark, data_dir, "sale_revisions")
-    append_revisions(spark, revisions, customers, products, dates, name)
+    log_load(spark, log, append_revisions(spark, revisions, customers, products, dates, name))
     return _wide(spark, name, ("update_ts",))
 
 

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import contextlib
 import time
+import uuid
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wareflow.session import warehouse_root
+from wareflow.sources.history import path_exists
 from wareflow.sources.tables import WIDE_SCHEMA
 
 DEFAULT_DATABASE = "warehouse"
@@ -146,9 +148,18 @@ def partition_columns(spark: SparkSession, name: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
 
+def _partition_spec(values: dict) -> str:
+    return ", ".join(f"{c} = {'NULL' if v is None else int(v)}" for c, v in values.items())
+
+
 def drop_partition(spark: SparkSession, name: str, **values) -> None:
-    spec = ", ".join(f"{c} = {'NULL' if v is None else int(v)}" for c, v in values.items())
-    spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
+    spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({_partition_spec(values)})")
+
+
+def move_partition(spark: SparkSession, name: str, folder: str, **values) -> None:
+    """Read a partition from its folder below ``folder`` from now on; its old files stay where they are."""
+    path = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else int(v)}" for c, v in values.items())
+    spark.sql(f"ALTER TABLE {name} PARTITION ({_partition_spec(values)}) SET LOCATION '{folder}/{path}'")
 
 
 def replace_rows(spark: SparkSession, name: str, df: DataFrame, column: str) -> int:
@@ -169,6 +180,27 @@ def replace_rows(spark: SparkSession, name: str, df: DataFrame, column: str) ->
     return int(written.get["rows"])
 
 
+def replace_table(spark: SparkSession, name: str, df: DataFrame, partition_cols: list[str]) -> int:
+    """Write ``df`` as a new table that takes over ``name`` once it is complete; returns the rows written.
+
+    A stop before that leaves the old table.  A stop between dropping the old and renaming
+    the new one leaves neither under ``name``, and the next run completes the job.  Files
+    that someone else left where the table would lie are kept; it gets another folder then.
+    """
+    database, table = name.split(".")
+    build = f"{table}_build_{uuid.uuid4().hex[:10]}"
+    home = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    own = spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED"
+    writer_options = {"path": f"{home}/{build}"} if path_exists(spark, f"{home}/{table}") and not own else {}
+    build = qualified(database, build)
+    # Created empty and then filled: partitions added by an insert follow the table when it is renamed.
+    df.limit(0).write.format("parquet").options(**writer_options).partitionBy(*partition_cols).saveAsTable(build)
+    rows = write_observed(df.select(*spark.table(build).columns), lambda out: out.write.insertInto(build))
+    drop_table(spark, name)
+    spark.sql(f"ALTER TABLE {build} RENAME TO {name}")
+    return rows
+
+
 class Stopwatch:
     def __init__(self):
         self.start = time.perf_counter()
