@@ -7,7 +7,7 @@ against the declared schema before any job touches a target table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -133,6 +133,10 @@ INPUT_SCHEMAS = {
 }
 
 
+# Copies of one row that are numbered at a time.
+STRETCH = 100_000
+
+
 class SchemaMismatchError(ValueError):
     """An input's columns or types differ from the declared schema."""
 
@@ -194,9 +198,12 @@ def read_with_identity(spark: SparkSession, data_dir: str, name: str) -> DataFra
     df = read_input(spark, data_dir, name)
     checkpoint_root(spark)
     values = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("~")) for c in df.columns])
-    copies = Window.partitionBy("_values").orderBy("_values")
-    numbered = df.withColumn("_values", values).withColumn("_copy", F.row_number().over(copies))
-    return numbered.select(*df.columns, F.concat_ws("#", "_values", F.col("_copy").cast("string")).alias("_identity")).checkpoint()
+    # Equal rows are counted, not sorted; long runs of copies are numbered in stretches, so none is held at once.
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    stretch = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"), F.lit(STRETCH).cast("long")))
+    numbered = counted.withColumn("_start", stretch).withColumn(
+        "_copy", F.explode(F.sequence("_start", F.least(F.col("_start") + STRETCH - 1, F.col("_n")))))
+    return numbered.select(*df.columns, F.concat_ws("#", values, F.col("_copy").cast("string")).alias("_identity")).checkpoint()
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
