@@ -10,6 +10,8 @@ falls back to a machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -79,3 +81,14 @@ def fresh_dir(root: str, label: str) -> str:
 def run_scratch(spark: SparkSession, label: str) -> str:
     """A unique scratch folder for one run, below the checkpoint root."""
     return fresh_dir(checkpoint_root(spark), label)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder that is removed when the block ends; results must not read it any more then."""
+    path = run_scratch(spark, label)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
