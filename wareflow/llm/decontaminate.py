@@ -18,8 +18,8 @@ from wareflow.session import checkpoint_root
 
 MASKS = ("1101011", "1110101", "1011101")
 SPAN = len(MASKS[0])
-# Scripts written without spaces: each of their characters counts as a word.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+# Scripts written without spaces (Thai to Lao, Burmese, Khmer, Kana, Han): each of their characters counts as a word.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 BROADCAST_ROWS = 1_000_000
 
 
@@ -30,8 +30,8 @@ def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def word_codes(text: Column) -> Column:
     """Hash of every word: lower-cased runs of letters and digits, or one character of a script without spaces."""
-    breaks = rf"[^\p{{L}}\p{{N}}]+|(?=[{UNSPACED}])|(?<=[{UNSPACED}])"
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), breaks), lambda w: w != "")
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), UNSPACED, " $0 ")
+    words = F.filter(F.split(spaced, r"[^\p{L}\p{N}]+"), lambda w: w != "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
