@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import MEDIUM, assert_close_rows, duck_rows
-from wareflow.operators.stats import describe, exact_quantiles, linear_fit
+from wareflow.operators.stats import describe, exact_quantiles, linear_fit, value_blocks
 from wareflow.plans import operations as ops
 from wareflow.plans import revisions as rev
 
@@ -57,6 +57,27 @@ def test_exact_quantiles_span_many_partitions(spark):
             assert math.isclose(got[k][f"q{q}"], float(np.quantile(values, q)), rel_tol=1e-12)
 
 
+def test_quantiles_of_a_group_with_mostly_equal_values(spark):
+    import numpy as np
+
+    # 90 % of the rows of one group share a value; another group has no key.
+    df = spark.range(20_000).select(
+        F.when(F.col("id") % 4 > 0, F.lit("hot")).alias("k"),
+        F.when(F.col("id") % 10 > 0, F.lit(5.0)).otherwise(F.col("id") / 1000).alias("v"))
+    local = {}
+    for k, v in df.collect():
+        local.setdefault(k, []).append(v)
+    got = {r["k"]: r for r in describe(df, ["k"], "v").collect()}
+    assert set(got) == {"hot", None}
+    for k, values in local.items():
+        assert got[k]["count"] == len(values)
+        assert np.allclose([got[k][c] for c in ("p25", "p50", "p75")], np.quantile(values, [0.25, 0.5, 0.75]))
+    tails = {r["k"]: r for r in exact_quantiles(df, ["k"], "v", [0.0, 0.01, 0.97, 1.0]).collect()}
+    for k, values in local.items():
+        assert np.allclose(list(tails[k])[1:], np.quantile(values, [0.0, 0.01, 0.97, 1.0]))
+    assert max(r["count"] for r in value_blocks(df, ["k"], "v").groupBy("block").count().collect()) < 2000
+
+
 def test_approx_quantiles_within_rank_bound(spark):
     from tests.conftest import DATA_ROOT
     data = f"{DATA_ROOT}/sf0.1"

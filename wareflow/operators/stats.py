@@ -3,9 +3,9 @@
 Exact quantiles need order statistics.  Spark's exact ``percentile``
 aggregate keeps every distinct value of a group in one task, which does
 not hold when one group has billions of rows.  :func:`exact_quantiles`
-instead sorts globally (range-partitioned, so a big group spans many
-tasks), derives each row's rank in its group from per-partition counts,
-and picks only the rows at the needed ranks.
+instead counts equal values first, so a very frequent one is a single row,
+sorts the distinct values into blocks (a big group spans many), and looks only
+into the blocks that hold a needed rank.
 """
 
 from __future__ import annotations
@@ -15,38 +15,24 @@ from pyspark.sql import functions as F
 
 from wareflow.session import checkpoint_root
 
-_POSITION_BITS = 33
 
+def value_blocks(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Each distinct non-null value of a group once: ``group``, ``value``, ``n`` and ``block``.
 
-def _label(q: float) -> str:
-    return f"q{q}"
-
-
-def ranked_within_groups(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """``keys``, ``value`` and ``_rank``: the 0-based rank of the value in its group.
-
-    The sorted, numbered rows are checkpointed to the cluster's checkpoint
-    folder: the per-partition counts and the rows must come from the same
-    evaluation, and a reliable checkpoint also survives lost executors.
+    ``group`` is a struct of ``keys`` (null keys form groups too), ``n`` the number
+    of rows with the value.  Values of later blocks are larger.  The rows are
+    checkpointed: block sizes and values must come from the same evaluation.
     """
     checkpoint_root(df.sparkSession)
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.select(*keys, value).repartitionByRange(partitions, *keys, value)
-               .sortWithinPartitions(*keys, value)
-               .withColumn("_id", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
-    ordered = (ordered.withColumn("_pid", F.shiftright("_id", _POSITION_BITS))
-               .withColumn("_pos", F.col("_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))))
-    blocks = ordered.groupBy("_pid", *keys).agg(F.min("_pos").alias("_first"),
-                                                F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return (ordered.join(offsets.select("_pid", *keys, "_first", "_offset"), ["_pid", *keys])
-            .select(*keys, value, (F.col("_offset") + F.col("_pos") - F.col("_first")).alias("_rank")))
-
-
-def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
-                    counts: DataFrame | None = None) -> DataFrame:
+    counted = (df.where(F.col(value).isNotNull())
+               .groupBy(F.struct(*keys).alias("group"), F.col(value).alias("value"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    return (counted.repartitionByRange(partitions, "group", "value")
+            .withColumn("block", F.spark_partition_id()).checkpoint())
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
     """Per group, each quantile by linear interpolation between closest ranks.
 
     For ``n`` values the q-quantile sits at 0-based position
@@ -55,48 +41,51 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     Null values are ignored.  Output: ``keys`` and one column ``q<prob>``
     per probability.
     """
-    values = df.where(F.col(value).isNotNull())
-    if counts is None:
-        counts = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_count"))
-    targets = counts.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(_label(q)).alias("_q"), ((F.col("_count") - 1) * F.lit(q)).alias("_at"))
-        for q in probs])).alias("_t")).select(*keys, "_t._q", "_t._at")
-    targets = (targets.withColumn("_lo", F.floor("_at").cast("long"))
-               .withColumn("_hi", F.ceil("_at").cast("long"))
-               .withColumn("_frac", F.col("_at") - F.col("_lo")))
-    needed = (targets.select(*keys, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_rank"))
-              .dropDuplicates())
-    picked = (ranked_within_groups(values, keys, value).join(needed, [*keys, "_rank"])
-              .select(*keys, "_rank", F.col(value).cast("double").alias("_value")))
-    neighbours = (targets.join(picked, keys)
-                  .groupBy(*keys, "_q", "_frac")
-                  .agg(F.max(F.when(F.col("_rank") == F.col("_lo"), F.col("_value"))).alias("_vlo"),
-                       F.max(F.when(F.col("_rank") == F.col("_hi"), F.col("_value"))).alias("_vhi")))
-    resolved = neighbours.select(
-        *keys, "_q", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_v"))
-    return (resolved.groupBy(*keys)
-            .agg(*[F.max(F.when(F.col("_q") == _label(q), F.col("_v"))).alias(_label(q)) for q in probs]))
+    values = value_blocks(df, keys, value)
+    group = Window.partitionBy("group")
+    before = group.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (values.groupBy("group", "block").agg(F.sum("n").alias("size"))
+              .withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0)))
+              .withColumn("total", F.sum("size").over(group)))
+    sides = []
+    for number, q in enumerate(probs):
+        at = (F.col("total") - 1) * F.lit(q)
+        for side, rank in (("low", F.floor(at)), ("high", F.ceil(at))):
+            sides.append(F.struct(F.lit(number).alias("number"), F.lit(side).alias("side"),
+                                  (rank.cast("long") - F.col("start")).alias("rank"),
+                                  (at - F.floor(at)).alias("fraction")))
+    inside = F.filter(F.array(*sides), lambda s: (s["rank"] >= 0) & (s["rank"] < F.col("size")))
+    asked = blocks.select("group", "block", inside.alias("asked")).where(F.size("asked") > 0)
+    running = Window.partitionBy("group", "block").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = values.join(asked, ["group", "block"]).withColumn("end", F.sum("n").over(running))
+    here = F.filter("asked", lambda s: (s["rank"] >= F.col("end") - F.col("n")) & (s["rank"] < F.col("end")))
+    found = ranked.select("group", F.col("value").cast("double").alias("value"), F.explode(here).alias("at"))
+
+    def picked(number: int, side: str, column: str):
+        return F.max(F.when((F.col("at.number") == number) & (F.col("at.side") == side), F.col(column)))
+
+    results = []
+    for number, q in enumerate(probs):
+        low, high = picked(number, "low", "value"), picked(number, "high", "value")
+        results.append((low + picked(number, "low", "at.fraction") * (high - low)).alias(f"q{q}"))
+    return found.groupBy("group").agg(*results).select("group.*", *[f"`q{q}`" for q in probs])
 
 
 def describe(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """pandas-style summary per group: count, mean, std, min, quartiles, max.
 
     ``std`` is the sample standard deviation (null for a single value).
-    The per-group aggregate (one row per group) is checkpointed, so the
-    input is scanned once for it and not again for the quantile targets.
     """
-    checkpoint_root(df.sparkSession)
     base = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
-        F.count(F.col(value)).alias("count"), F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"), F.min(value).alias("min"), F.max(value).alias("max"),
-        F.count(F.lit(1)).alias("_count")).checkpoint(eager=True)
-    quartiles = exact_quantiles(df, keys, value, [0.25, 0.5, 0.75],
-                                counts=base.select(*keys, "_count"))
-    return (base.join(quartiles, keys, "left")
-            .select(*keys, "count", "mean",
-                    F.when(F.col("count") > 1, F.col("std")).alias("std"), "min",
-                    F.col("`q0.25`").alias("p25"), F.col("`q0.5`").alias("p50"),
-                    F.col("`q0.75`").alias("p75"), "max"))
+        F.count(F.lit(1)).alias("count"), F.avg(value).alias("mean"),
+        F.stddev_samp(value).alias("std"), F.min(value).alias("min"), F.max(value).alias("max"))
+    quartiles = exact_quantiles(df, keys, value, [0.25, 0.5, 0.75]).select(
+        F.struct(*keys).alias("_group"), F.col("`q0.25`").alias("p25"), F.col("`q0.5`").alias("p50"),
+        F.col("`q0.75`").alias("p75"))
+    # Structs of null keys are equal, null keys are not.
+    return (base.withColumn("_group", F.struct(*keys)).join(quartiles, "_group")
+            .select(*keys, "count", "mean", F.when(F.col("count") > 1, F.col("std")).alias("std"),
+                    "min", "p25", "p50", "p75", "max"))
 
 
 def linear_fit(df: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
