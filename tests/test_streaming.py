@@ -6,10 +6,11 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import MEDIUM, SMALL, assert_close_rows, duck_rows
 from wareflow.plans import cpu, loads, replies
-from wareflow.streaming import jobs
+from wareflow.streaming import jobs, tiers
 
 
 def rows(df):
@@ -25,8 +26,6 @@ def split_source(spark, tmp_path, name: str, parts: int, data_dir: str = SMALL):
             target = folder / table
             if not target.exists():
                 os.symlink(os.path.join(data_dir, table), target)
-    from pyspark.sql import functions as F
-
     whole = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
     staged = tmp_path / "staged"
     ordered = whole.withColumn("_i", F.monotonically_increasing_id())
@@ -90,12 +89,36 @@ def test_latency_and_replies_streams(spark, tmp_path, parts):
     assert_close_rows(rows(quarantine), duck_rows(replies.REPLY_ERRORS_SQL, MEDIUM))
 
 
-def test_cpu_stream_with_late_files_equals_batch(spark, tmp_path):
+@pytest.mark.parametrize("fan_in", [2, 8])
+def test_cpu_stream_with_late_files_equals_batch(spark, tmp_path, fan_in):
     folder, files = split_source(spark, tmp_path, "cpu_counters", 4, SMALL)
     span = cpu.samples(spark, SMALL).agg({"ts": "min"}).first()[0], cpu.samples(spark, SMALL).agg({"ts": "max"}).first()[0]
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     feed(files, folder, "cpu_counters", 2)
-    jobs.cpu_utilisation(spark, str(folder), out, ck, span[0], span[1], max_files_per_trigger=1)
+    jobs.cpu_utilisation(spark, str(folder), out, ck, span[0], span[1], max_files_per_trigger=1, fan_in=fan_in)
     feed(files, folder, "cpu_counters", 4)
-    got = rows(jobs.cpu_utilisation(spark, str(folder), out, ck, span[0], span[1], max_files_per_trigger=1))
+    got = rows(jobs.cpu_utilisation(spark, str(folder), out, ck, span[0], span[1], max_files_per_trigger=1, fan_in=fan_in))
     assert_close_rows(got, rows(cpu.run_cpu_by_step(spark, SMALL, span[0], span[1])), rel=1e-9)
+
+
+def test_folders_of_a_tiered_store_hold_every_batch_once():
+    for last in [0, 1, 6, 7, 8, 63, 64, 100, 4095, 5000]:
+        folders = tiers.current_folders(last, 8)
+        held = [b for tier, n in folders for b in range(n * 8 ** tier, (n + 1) * 8 ** tier)]
+        assert sorted(held) == list(range(last + 1)) and len(folders) <= 35
+
+
+def test_tiered_store_merges_replays_and_resumes(spark, tmp_path):
+    def batch(number):
+        return spark.range(number * 10, number * 10 + 10).withColumn("part", F.col("id") % 3)
+
+    schema = batch(0).schema
+    store = tiers.TieredStore(spark, str(tmp_path / "store"), "part", fan_in=2)
+    for number in range(4):
+        store.add(batch(number), number)
+    # The last batch is replayed, then another process goes on with the stream.
+    store = tiers.TieredStore(spark, str(tmp_path / "store"), "part", fan_in=2)
+    for number in range(3, 9):
+        store.add(batch(number), number)
+        assert sorted(r["id"] for r in store.read(number, schema).collect()) == list(range(10 * number + 10))
+    assert len(tiers.current_folders(8, 2)) == 2

@@ -83,6 +83,12 @@ def run_scratch(spark: SparkSession, label: str) -> str:
     return fresh_dir(checkpoint_root(spark), label)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job wrote itself in the same run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new scratch folder that is removed when the block ends; results must not read it any more then."""
@@ -90,5 +96,4 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        remove_folder(spark, path)

@@ -14,9 +14,9 @@ replayed micro-batch rewrites exactly what it wrote before.
 * replies -> points and quarantine: per-batch folders keyed by batch id.
 * sales -> orphan report: the bad keys of each micro-batch are stored, and
   the report sums what is stored.
-* counters -> utilisation per step: samples are stored per batch, and the
-  hours whose steps a batch can change are recomputed and overwritten, so
-  samples count however late they arrive.
+* counters -> utilisation per step: samples are stored per batch in tiers that
+  keep the number of folders small, and the hours whose steps a batch can change
+  are recomputed and overwritten, so samples count however late they arrive.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from wareflow.plans import warehouse as wh
 from wareflow.session import run_scratch
 from wareflow.sources import tables
 from wareflow.sources.history import path_exists
+from wareflow.streaming.tiers import TieredStore
 
 HOUR = 3600
 ORPHAN_KEYS_SCHEMA = "key_name string, key_value long, n long, amount decimal(22,2)"
@@ -206,24 +207,25 @@ def _runs(hours: list[int]) -> list[tuple[int, int]]:
 
 
 def cpu_utilisation(spark: SparkSession, data_dir: str, out_path: str, checkpoint: str, start: int,
-                    end: int, step: int = 30, max_files_per_trigger: int | None = None) -> DataFrame:
+                    end: int, step: int = 30, max_files_per_trigger: int | None = None,
+                    fan_in: int = 8) -> DataFrame:
     """Utilisation per node and step, maintained as counter samples arrive.
 
     Every sample counts, however late it comes.  Samples are kept by hour and
     deduplicated when read.  For each micro-batch only the hours whose steps its
     samples can change (their own and those within the lookback after them) are
-    recomputed.
+    recomputed.  Every ``fan_in`` stored batches are merged into one folder.
     """
-    store = f"{out_path}/samples"
+    store = TieredStore(spark, f"{out_path}/samples", "hour", fan_in)
     steps_path = f"{out_path}/steps"
     stream = table_stream(spark, data_dir, "cpu_counters", max_files_per_trigger).where(~F.isnan("value"))
 
-    def recompute(first_hour: int, last_hour: int) -> None:
+    def recompute(samples: DataFrame, first_hour: int, last_hour: int) -> None:
         lo, hi = first_hour * HOUR, (last_hour + 1) * HOUR - 1
-        stored = spark.read.parquet(store).where(F.col("hour").between((lo - ctr.LOOKBACK_SEC) // HOUR, last_hour))
-        samples = ctr.clean_samples(stored.where((F.col("ts") > lo - ctr.LOOKBACK_SEC) & (F.col("ts") <= hi)))
+        stored = samples.where(F.col("hour").between((lo - ctr.LOOKBACK_SEC) // HOUR, last_hour))
+        nearby = ctr.clean_samples(stored.where((F.col("ts") > lo - ctr.LOOKBACK_SEC) & (F.col("ts") <= hi)))
         grid_lo = start + -(-(max(lo, start) - start) // step) * step
-        steps = (ctr.utilisation_by_step(samples, grid_lo, min(hi, end), step)
+        steps = (ctr.utilisation_by_step(nearby, grid_lo, min(hi, end), step)
                  .withColumn("hour", F.floor(F.col("step_ts") / HOUR).cast("long"))
                  .where(F.col("hour").between(first_hour, last_hour)))
         with wh.overwrite_mode(spark, "dynamic"):
@@ -231,13 +233,13 @@ def cpu_utilisation(spark: SparkSession, data_dir: str, out_path: str, checkpoin
 
     def update(batch: DataFrame, batch_id: int) -> None:
         hourly = batch.select(*ctr.SERIES, "ts", "value").withColumn("hour", F.floor(F.col("ts") / HOUR).cast("long"))
-        target = f"{store}/batch={batch_id}"
-        hourly.write.mode("overwrite").partitionBy("hour").parquet(target)
+        store.add(hourly, batch_id)
         changed = F.explode(F.array("ts", F.col("ts") + ctr.LOOKBACK_SEC))
         times = hourly.select(changed.alias("ts")).where(F.col("ts").between(start, end + ctr.LOOKBACK_SEC))
         hours = [r[0] for r in times.select(F.floor(F.least("ts", F.lit(end)) / HOUR).cast("long")).distinct().collect()]
+        samples = store.read(batch_id, hourly.schema)
         for first_hour, last_hour in _runs(hours):
-            recompute(first_hour, last_hour)
+            recompute(samples, first_hour, last_hour)
 
     _run_to_end(stream.writeStream.foreachBatch(update), checkpoint)
     columns = "instance string, step_ts long, n_cpus long, cpu_util double"
