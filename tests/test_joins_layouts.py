@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import MEDIUM, SMALL, assert_close_rows, duck_rows
 from wareflow.operators import generate
-from wareflow.operators.joins import denormalize, hot_keys
+from wareflow.operators.joins import denormalize, hot_keys, salted_join
 from wareflow.plans import layouts, loads, suite
 from wareflow.sources import tables
 
@@ -80,7 +81,6 @@ def test_generated_dimensions(spark):
 
 
 def test_unknown_size_label_is_rejected():
-    import pytest
     with pytest.raises(ValueError):
         generate.label_size(5)
     assert generate.label_size(10) == 50_000_000
@@ -119,32 +119,56 @@ def test_pre_aggregated_fact_joins_without_salting(spark):
     assert_close_rows(plain, rows(per_customer.join(customers, "customer_id", "left")))
 
 
-def test_salting_spreads_a_key_holding_a_third_of_rows(spark):
-    from pyspark.sql import functions as F
+@pytest.fixture
+def shuffle_joins(spark):
+    """No broadcast joins, and shuffle partitions as they are."""
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in previous.items():
+        spark.conf.set(k, v)
 
-    from wareflow.operators.joins import hot_keys, salted_join
 
-    # Made-up skewed facts: customer 1 holds a third of 60,000 rows.
-    facts = spark.range(60_000).select(
-        F.col("id").alias("sale_id"),
-        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 997 + 2).cast("long").alias("customer_id"))
+def skewed_sales(spark):
+    # Made-up facts: customer 1 holds a third of 60,000 sales, another tenth has no customer.
+    n = F.col("id")
+    customer = F.when(n % 3 == 0, F.lit(1)).when(n % 10 > 0, n % 997 + 2).cast("long")
+    return spark.range(60_000).select(
+        n.alias("sale_id"), customer.alias("customer_id"), (n % 5).alias("product_id"), (n % 7).alias("date_id"),
+        F.lit(1).alias("quantity"), F.lit(2).cast("decimal(12,2)").alias("amount"))
+
+
+def largest_task(df):
+    return max(r[1] for r in df.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_salting_spreads_a_key_holding_a_third_of_rows(spark, shuffle_joins):
+    facts = skewed_sales(spark)
     customers = spark.range(1, 1000).select(F.col("id").alias("customer_id"),
                                             F.concat(F.lit("c"), F.col("id").cast("string")).alias("name"))
-    previous = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
-                                               "spark.sql.autoBroadcastJoinThreshold",
-                                               "spark.sql.adaptive.coalescePartitions.enabled")}
-    spark.conf.set("spark.sql.shuffle.partitions", "64")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        hot = hot_keys(facts, "customer_id")
-        assert 1 in hot
-        joined = salted_join(facts, customers, "customer_id", "left", hot, salt_buckets=32,
-                             salt_from=["sale_id"])
-        sizes = [r[1] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
-        assert joined.count() == 60_000
-        assert joined.where("name IS NULL").count() == 0
-        assert max(sizes) < 0.1 * 60_000
-    finally:
-        for k, v in previous.items():
-            spark.conf.set(k, v)
+    hot = hot_keys(facts, "customer_id")
+    assert 1 in hot
+    joined = salted_join(facts, customers, "customer_id", "left", hot, salt_buckets=32, salt_from=["sale_id"])
+    assert joined.count() == 60_000
+    assert joined.where("name IS NULL AND customer_id IS NOT NULL").count() == 0
+    assert largest_task(joined) < 0.1 * 60_000
+
+
+@pytest.mark.parametrize("layout", ["snowflake", "normalized"])
+def test_layout_views_spread_a_hot_customer(spark, shuffle_joins, layout):
+    facts = skewed_sales(spark)
+    customers = spark.range(1, 1000).select(
+        F.col("id").alias("customer_id"), F.concat(F.lit("c"), F.col("id").cast("string")).alias("customer_name"),
+        F.concat(F.lit("city"), (F.col("id") % 9).cast("string")).alias("customer_city"))
+    products = spark.range(5).select(F.col("id").alias("product_id"), F.lit("toys").alias("product_category"))
+    dates = spark.range(7).select(F.col("id").alias("date_id"), F.lit(2020).alias("year"), F.lit(1).alias("month"))
+    view = spark.table(layouts.store_layout(spark, layout, facts, customers, products, dates, prefix="hot"))
+    expected = facts.join(customers, "customer_id", "left").select("sale_id", "customer_id", "customer_name", "customer_city")
+    got = view.select(expected.columns)
+    assert got.exceptAll(expected).isEmpty() and got.count() == 60_000
+    stored = spark.table(f"warehouse.hot_{layout}_fact_sales")
+    named = stored.join(spark.table(f"warehouse.hot_{layout}_customers"), ["customer_id", layouts.SALT], "left")
+    assert largest_task(named) < 0.1 * 60_000

@@ -41,32 +41,40 @@ def hot_keys(fact: DataFrame, key: str, min_share: float = 0.001) -> list:
     return [item["item"] for item in found["top"] or [] if item["count"] >= max(2, min_share * found["rows"])]
 
 
-def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str,
-                keys: list, salt_buckets: int = 32, salt_from: list[str] | None = None) -> DataFrame:
-    """Shuffle join of ``fact`` and ``dim`` on ``key`` with hot keys salted.
+def _marked(df: DataFrame, key: str, keys: list) -> DataFrame:
+    """``df`` with ``_hot`` set on the rows of ``keys`` (few, see :func:`hot_keys`)."""
+    hot = df.sparkSession.createDataFrame([(k,) for k in keys], f"{key} {df.schema[key].dataType.simpleString()}")
+    return df.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), key, "left")
+
 
-    Fact rows of a hot key are spread over ``salt_buckets`` partitions by a
-    deterministic hash of ``salt_from`` columns (so a retried task sends
-    every row to the same place); the hot keys' dimension rows are
-    replicated once per bucket.  Null keys match nothing and are spread likewise;
-    other keys keep salt 0.
+def spread_facts(fact: DataFrame, key: str, keys: list, salt: str, buckets: int = 32,
+                 salt_from: list[str] | None = None) -> DataFrame:
+    """Add the column ``salt``: rows of a hot key get one of ``buckets`` values.
+
+    The value is a hash of the ``salt_from`` columns, so a retried task sends every
+    row to the same place.  Null keys match nothing and are spread likewise; other
+    keys have salt 0.
     """
-    spark = fact.sparkSession
-    key_type = fact.schema[key].dataType
-    hot = spark.createDataFrame([(k,) for k in keys], f"{key} {key_type.simpleString()}")
-    hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-    salt_cols = salt_from or [c for c in fact.columns if c != key]
-    salted_fact = (fact.join(hot, key, "left")
-                   .withColumn("_salt", F.when(F.col("_hot") | F.col(key).isNull(),
-                                               F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets)))
-                               .otherwise(F.lit(0).cast("long")))
-                   .drop("_hot"))
-    salted_dim = (dim.join(hot, key, "left")
-                  .withColumn("_salt", F.explode(
-                      F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long")))
-                      .otherwise(F.array(F.lit(0).cast("long")))))
-                  .drop("_hot"))
-    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
+    columns = salt_from or [c for c in fact.columns if c != key]
+    spread = F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
+    return (_marked(fact, key, keys)
+            .withColumn(salt, F.when(F.col("_hot") | F.col(key).isNull(), spread).otherwise(F.lit(0)))
+            .drop("_hot"))
+
+
+def repeat_dimension(dim: DataFrame, key: str, keys: list, salt: str, buckets: int = 32) -> DataFrame:
+    """The dimension for facts of :func:`spread_facts`: rows of a hot key stand once per value of ``salt``."""
+    every = F.sequence(F.lit(0), F.lit(buckets - 1))
+    return (_marked(dim, key, keys)
+            .withColumn(salt, F.explode(F.when(F.col("_hot"), every).otherwise(F.array(F.lit(0)))))
+            .drop("_hot"))
+
+
+def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str,
+                keys: list, salt_buckets: int = 32, salt_from: list[str] | None = None) -> DataFrame:
+    """Shuffle join of ``fact`` and ``dim`` on ``key`` with the hot ``keys`` spread over ``salt_buckets`` tasks."""
+    spread = spread_facts(fact, key, keys, "_salt", salt_buckets, salt_from)
+    return spread.join(repeat_dimension(dim, key, keys, "_salt", salt_buckets), [key, "_salt"], how).drop("_salt")
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",

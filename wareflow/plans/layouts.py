@@ -8,6 +8,10 @@
 
 Every layout exposes a view with the 11 wide columns, so the query suite
 and the benchmarks run unchanged on any of them.
+
+Some customers (walk-in accounts) hold a large share of the sales.  Their sales are
+stored with different values of ``customer_salt``, and their customer row stands
+once for each value, so a view's customer join spreads them over many tasks.
 """
 
 from __future__ import annotations
@@ -15,12 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wareflow.operators.joins import join_dimension
+from wareflow.operators.joins import hot_keys, join_dimension, repeat_dimension, spread_facts
 from wareflow.plans import loads, suite
 from wareflow.plans import warehouse as wh
 from wareflow.sources import tables
 
 LAYOUTS = ["star", "snowflake", "normalized"]
+SALT = "customer_salt"
 
 
 def _save(df: DataFrame, name: str, sort_by: list[str] | None = None) -> None:
@@ -29,10 +34,13 @@ def _save(df: DataFrame, name: str, sort_by: list[str] | None = None) -> None:
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
 
 
-def _fact(spark: SparkSession, sales: DataFrame, name: str) -> None:
-    """The narrow fact table, clustered by date so date filters skip files."""
-    clustered = sales.select(*tables.SALE_COLUMNS).hint("rebalance", "date_id")
-    _save(clustered, name, ["date_id", "customer_id", "product_id"])
+def _store_sales_and_customers(sales: DataFrame, customers: DataFrame, fact_name: str, customer_name: str) -> None:
+    """The narrow fact table, clustered by date so date filters skip files, and its customers."""
+    hot = hot_keys(sales, "customer_id")
+    facts = spread_facts(sales.select(*tables.SALE_COLUMNS), "customer_id", hot, SALT, salt_from=["sale_id"])
+    clustered = facts.select(*tables.SALE_COLUMNS, SALT).hint("rebalance", "date_id")
+    _save(clustered, fact_name, ["date_id", "customer_id", "product_id"])
+    _save(repeat_dimension(customers, "customer_id", hot, SALT), customer_name)
 
 
 def store_snowflake(spark: SparkSession, sales: DataFrame, customers: DataFrame, products: DataFrame,
@@ -41,8 +49,8 @@ def store_snowflake(spark: SparkSession, sales: DataFrame, customers: DataFrame,
     """Write fact and dimension tables and the wide view; returns the view name."""
     wh.ensure_database(spark, database)
     q = _namer(database, prefix)
-    _fact(spark, sales, q("fact_sales"))
-    _save(customers.select("customer_id", "customer_name", "customer_city"), q("customers"))
+    _store_sales_and_customers(sales, customers.select("customer_id", "customer_name", "customer_city"),
+                               q("fact_sales"), q("customers"))
     _save(products.select("product_id", "product_category"), q("products"))
     _save(dates.select("date_id", "year", "month"), q("dates"))
     view = q("sales")
@@ -51,7 +59,7 @@ def store_snowflake(spark: SparkSession, sales: DataFrame, customers: DataFrame,
         SELECT f.sale_id, f.customer_id, c.customer_name, c.customer_city, f.product_id,
                p.product_category, f.date_id, d.year, d.month, f.quantity, f.amount
         FROM {q('fact_sales')} f
-        LEFT JOIN {q('customers')} c ON f.customer_id = c.customer_id
+        LEFT JOIN {q('customers')} c ON f.customer_id = c.customer_id AND f.{SALT} = c.{SALT}
         LEFT JOIN {q('products')} p ON f.product_id = p.product_id
         LEFT JOIN {q('dates')} d ON f.date_id = d.date_id""")
     return view
@@ -80,12 +88,12 @@ def store_normalized(spark: SparkSession, sales: DataFrame, customers: DataFrame
     """Write facts, id-coded dimensions, lookup tables and the wide view."""
     wh.ensure_database(spark, database)
     q = _namer(database, prefix)
-    _fact(spark, sales, q("fact_sales"))
     cities = _lookup(spark, customers, "customer_city", "city_id", q("cities"))
     categories = _lookup(spark, products, "product_category", "category_id", q("categories"))
     coded_customers = join_dimension(customers.select("customer_id", "customer_name", "customer_city"),
                                      cities, "customer_city", "left")
-    _save(coded_customers.select("customer_id", "customer_name", "city_id"), q("customers"))
+    _store_sales_and_customers(sales, coded_customers.select("customer_id", "customer_name", "city_id"),
+                               q("fact_sales"), q("customers"))
     coded_products = join_dimension(products.select("product_id", "product_category"), categories,
                                     "product_category", "left")
     _save(coded_products.select("product_id", "category_id"), q("products"))
@@ -96,7 +104,7 @@ def store_normalized(spark: SparkSession, sales: DataFrame, customers: DataFrame
         SELECT f.sale_id, f.customer_id, c.customer_name, ci.customer_city, f.product_id,
                ca.product_category, f.date_id, d.year, d.month, f.quantity, f.amount
         FROM {q('fact_sales')} f
-        LEFT JOIN {q('customers')} c ON f.customer_id = c.customer_id
+        LEFT JOIN {q('customers')} c ON f.customer_id = c.customer_id AND f.{SALT} = c.{SALT}
         LEFT JOIN {q('cities')} ci ON c.city_id = ci.city_id
         LEFT JOIN {q('products')} p ON f.product_id = p.product_id
         LEFT JOIN {q('categories')} ca ON p.category_id = ca.category_id
