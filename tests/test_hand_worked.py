@@ -7,10 +7,10 @@ from decimal import Decimal
 import pytest
 
 from tests.conftest import SMALL
-from tests.fixtures import write_warehouse_dir
+from tests.fixtures import warehouse_frames, write_warehouse_dir
 from tests.test_streaming import feed, split_source
 from wareflow.operators import counters
-from wareflow.plans import cpu, loads, quality, revisions
+from wareflow.plans import cpu, loads, operations, quality, revisions
 from wareflow.sources import tables
 from wareflow.streaming import jobs
 
@@ -70,6 +70,40 @@ def test_duplicate_sale_ids_count_distinct_contents(spark):
     assert rows(quality.repeated_keys(sales, "sale_id")) == [(1, 3, 2)]
 
 
+def test_quarantine_keeps_the_first_reason_and_every_row(spark):
+    sales = spark.createDataFrame(
+        [(1, 1, 1, 1, 1, money("5.00")), (2, None, 1, 1, -1, None), (3, 1, 1, None, 1, money("5.00")),
+         (4, 1, 1, 1, -2, money("5.00")), (5, 1, 1, 1, 0, None), (5, 1, 1, 1, 0, None)], tables.SALES_SCHEMA)
+    name = quality.write_validated(spark, sales, "warehouse", "validated_by_hand")
+    assert rows(spark.table(name).select("sale_id", "reason")) == [
+        (1, None), (2, "null_customer_id"), (3, "null_date_id"), (4, "negative_quantity"), (5, "null_amount"),
+        (5, "null_amount")]
+    assert rows(spark.table("warehouse.sales_clean").select("sale_id")) == [(1,)]
+    assert rows(spark.table("warehouse.sales_quarantine").select("sale_id")) == [(2,), (3,), (4,), (5,), (5,)]
+
+
+def test_layout_means_leave_out_missing_scores(spark):
+    history = spark.createDataFrame(
+        [("star", 10.0, 100.0, 30.0, 1.0), ("star", None, 0.0, 0.0, 3.0), ("snowflake", 4.0, 50.0, 20.0, None)],
+        "schema string, e_score double, etl_sec double, throughput_gbh double, query_sec double")
+    assert rows(operations.layout_comparison(history)) == [
+        ("snowflake", 1, 4.0, 50.0, 20.0, None), ("star", 2, 10.0, 50.0, 15.0, 2.0)]
+
+
+def test_appended_revisions_keep_every_version(spark):
+    sales, customers, products, dates = warehouse_frames(spark)
+    loads.full_load(spark, sales.where("sale_id < 3"), customers, products, dates, table="revised_by_hand")
+    # Sale 1 changes twice; one change names no known customer, one belongs to no batch.
+    changes = spark.createDataFrame(
+        [(1, 1, 1, 1, 1, 1, 7, money("1.00"), 50.0), (2, 2, 1, 1, 1, 1, 8, money("2.00"), 60.0),
+         (3, 2, 2, 77, 1, 1, 9, money("3.00"), 60.0), (4, None, 2, 1, 1, 1, 9, money("3.00"), 60.0)],
+        tables.REVISIONS_SCHEMA)
+    name = "warehouse.revised_by_hand"
+    assert loads.append_revisions(spark, changes, customers, products, dates, name).rows_loaded == 2
+    found = spark.table(name).selectExpr("sale_id", "quantity", "coalesce(update_ts, 0D)")
+    assert rows(found) == [(1, 1, 0.0), (1, 7, 50.0), (1, 8, 60.0), (2, 2, 0.0)]
+
+
 def test_counter_gap_must_exceed_the_limit(spark):
     series = spark.createDataFrame([("n1", "0", "idle", ts, 1.0) for ts in (0, 300, 601)],
                                    "instance string, cpu string, mode string, ts long, value double")
