@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct row (nulls equal to nulls)."""
-    return df.dropDuplicates()
+    """One row per distinct row (nulls equal to nulls), for tables with few copies.
+
+    Equal rows are brought together first, so a task holds only its share of the
+    rows, however large the files are that it would otherwise collect rows from.
+    """
+    return df.repartition(*df.columns).dropDuplicates()
 
 
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
