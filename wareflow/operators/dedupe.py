@@ -21,6 +21,11 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.repartition(*df.columns).dropDuplicates()
 
 
+def counted_rows(df: DataFrame) -> DataFrame:
+    """The rows of :func:`distinct_rows` with ``_n``, how often each occurs."""
+    return df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys occurring in two or more rows: ``n_rows`` and ``n_versions``.
 
