@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wareflow.sources.tables import WIDE_COLUMNS
+from wareflow.sources.tables import SALE_COLUMNS, WIDE_COLUMNS
 
 # Largest dimension broadcast to every task (rows).  The fixed product and
 # calendar dimensions sit far below it; the customer dimension grows with
@@ -121,6 +121,26 @@ def denormalize(sales: DataFrame, customers: DataFrame, products: DataFrame,
     return wide.select(*WIDE_COLUMNS)
 
 
+def denormalize_dealt(sales: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame, how: str,
+                      parts: list[str], keep: tuple[str, ...] = (), max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The rows of :func:`denormalize`, and the columns ``keep``, dealt out to the table partitions ``parts`` for a write.
+
+    Rows are shuffled while they hold only keys and numbers; the names of dimensions
+    small enough to broadcast are attached behind the shuffle, which more than halves it.
+    """
+    rows, small = sales.select(*SALE_COLUMNS, *keep), {}
+    for key, dim in [("customer_id", customers.select("customer_id", "customer_name", "customer_city")),
+                     ("product_id", products.select("product_id", "product_category"))]:
+        small[key] = checked_broadcast(dim, max_broadcast_rows)
+        if small[key] is None:
+            rows = join_dimension(rows, dim, key, how, 0)
+    rows = join_dimension(rows, dates.select("date_id", "year", "month"), "date_id", how, max_broadcast_rows)
+    rows = rows.hint("rebalance", *parts)
+    for key, dim in small.items():
+        rows = rows if dim is None else rows.join(dim, key, how)
+    return rows.select(*WIDE_COLUMNS, *keep)
+
+
 def join_on_keys(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                  how: str = "inner") -> DataFrame:
     """Join on differently named keys and keep only the fact's key column."""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wareflow.operators.dedupe import distinct_rows, latest_by
-from wareflow.operators.joins import denormalize, join_on_keys, prefixed
+from wareflow.operators.joins import denormalize, denormalize_dealt, join_on_keys, prefixed
 from wareflow.operators.sampling import exact_sample, sample_size
 from wareflow.plans import warehouse as wh
 from wareflow.plans.load_log import default_log, log_load, read_log
@@ -62,6 +62,12 @@ def full_load(spark: SparkSession, sales: DataFrame, customers: DataFrame, produ
     return _replace_star(spark, wide, clock, database, table, scale_gb, schema_name)
 
 
+def wide_for_write(sales: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame, how: str,
+                   parts: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Denormalised sales and the columns ``keep``, dealt out to the table partitions ``parts`` and sorted."""
+    return wh.sort_for_write(denormalize_dealt(sales, customers, products, dates, how, parts, keep), parts)
+
+
 def _replace_star(spark: SparkSession, wide: DataFrame, clock: wh.Stopwatch, database: str, table: str,
                   scale_gb: int, schema_name: str) -> wh.LoadReport:
     wh.ensure_database(spark, database)
@@ -190,7 +196,8 @@ def latest_versions(sales: DataFrame, revisions: DataFrame) -> DataFrame:
 
 def _latest(versions: DataFrame) -> DataFrame:
     ranked = versions.withColumn("_rev", F.coalesce(F.col("rev_id"), F.lit(-1).cast("long")))
-    return latest_by(ranked, ["sale_id"], ["update_ts", "_rev"]).drop("_rev")
+    # Most sales have one version, so they are gathered first instead of being sorted before and behind the shuffle.
+    return latest_by(ranked.repartition("sale_id"), ["sale_id"], ["update_ts", "_rev"]).drop("_rev")
 
 
 def create_current_table(spark: SparkSession, sales: DataFrame, customers: DataFrame,

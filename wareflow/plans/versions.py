@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wareflow.operators.joins import denormalize
 from wareflow.plans import loads
 from wareflow.plans import warehouse as wh
 from wareflow.session import fresh_dir
@@ -52,8 +51,12 @@ def publish(spark: SparkSession, root: str, source: str, wide: DataFrame) -> int
 
     Loads of the same table must run one after the other.
     """
+    return _publish_sorted(spark, root, source, wh.cluster_for_write(wide, ["year", "month"]))
+
+
+def _publish_sorted(spark: SparkSession, root: str, source: str, wide: DataFrame) -> int:
     folder = fresh_dir(root, "load")
-    wh.cluster_for_write(wide, ["year", "month"]).write.partitionBy("year", "month").parquet(folder)
+    wide.write.partitionBy("year", "month").parquet(folder)
     return _add(spark, root, source, folder)
 
 
@@ -80,14 +83,16 @@ def version_report(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_rebuild(spark: SparkSession, root: str, sales: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame) -> int:
     """Publish every delivered sale with its dimension attributes."""
-    return publish(spark, root, "rebuild_by_month", denormalize(sales, customers, products, dates, how="left"))
+    wide = loads.wide_for_write(sales, customers, products, dates, "left", ["year", "month"])
+    return _publish_sorted(spark, root, "rebuild_by_month", wide)
 
 
 def publish_upsert(spark: SparkSession, root: str, sales: DataFrame, revisions: DataFrame, customers: DataFrame,
                    products: DataFrame, dates: DataFrame) -> int:
     """Publish the latest version of every sale with its dimension attributes."""
     latest = loads.latest_versions(sales, revisions)
-    return publish(spark, root, "incremental_upsert", denormalize(latest, customers, products, dates, how="left"))
+    wide = loads.wide_for_write(latest, customers, products, dates, "left", ["year", "month"])
+    return _publish_sorted(spark, root, "incremental_upsert", wide)
 
 
 PUBLISH_VERSIONS_SQL = f"""

@@ -93,8 +93,12 @@ def cluster_for_write(df: DataFrame, partition_cols: list[str],
     merges small ones, so files come out large and few.  Sorting by the
     partition columns first lets the writer keep the order.
     """
-    return (df.hint("rebalance", *partition_cols)
-            .sortWithinPartitions(*partition_cols, *sort_key))
+    return sort_for_write(df.hint("rebalance", *partition_cols), partition_cols, sort_key)
+
+
+def sort_for_write(df: DataFrame, partition_cols: list[str], sort_key: list[str] = SORT_KEY) -> DataFrame:
+    """Sort rows that are already dealt out to the table's partitions."""
+    return df.sortWithinPartitions(*partition_cols, *sort_key)
 
 
 @contextlib.contextmanager
