@@ -46,6 +46,15 @@ def test_published_versions(spark, monkeypatch, tmp_path):
     checked(frames)
 
 
+def test_refresh_compares_versions_without_names(spark, monkeypatch, written):
+    compared = []
+    real = refresh.latest_by
+    monkeypatch.setattr(refresh, "latest_by", lambda df, *a: compared.append(df.columns) or real(df, *a))
+    refresh.run_warehouse_refresh(spark, SMALL)
+    assert "sale_id" in compared[0] and "customer_name" not in compared[0]
+    checked(written)
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 @pytest.mark.parametrize("most", [0, 1_000_000])
 def test_same_rows_as_a_plain_join(spark, how, most):

@@ -17,6 +17,7 @@ from wareflow.operators.dedupe import latest_by
 from wareflow.operators.joins import join_dimension
 from wareflow.plans import warehouse as wh
 from wareflow.plans.load_log import default_log, log_load
+from wareflow.plans.loads import wide_for_write
 from wareflow.plans.quality import rejection_reason
 from wareflow.sources import tables
 
@@ -71,9 +72,11 @@ def refresh(spark: SparkSession, sales: DataFrame, revisions: DataFrame, custome
     checked = checked.withColumn("accepted", F.col("reason").isNull())
     (checked.observe(counted, F.count("reason").alias("rejected"))
      .write.format("parquet").mode("overwrite").partitionBy("accepted").saveAsTable(versions))
-    latest = latest_by(spark.table(versions).where("accepted").drop("accepted", "reason"), ["sale_id"], ["update_ts", "rev_id"])
-    clustered = wh.cluster_for_write(latest.select(*tables.WIDE_COLUMNS, "update_ts"), ["year", "month"])
-    rows = wh.write_observed(clustered, lambda df: df.write.format("parquet").mode("overwrite")
+    # Only keys and numbers are compared and dealt out; every accepted version has its dimension rows.
+    accepted = spark.table(versions).where("accepted").select(*tables.SALE_COLUMNS, "update_ts", "rev_id")
+    latest = latest_by(accepted.repartition("sale_id"), ["sale_id"], ["update_ts", "rev_id"])
+    wide = wide_for_write(latest, customers, products, dates, "inner", ["year", "month"], ("update_ts",))
+    rows = wh.write_observed(wide, lambda df: df.write.format("parquet").mode("overwrite")
                              .partitionBy("year", "month").saveAsTable(current))
     summarise(spark.table(current)).write.format("parquet").mode("overwrite").saveAsTable(summary)
     return RefreshReport(wh.LoadReport("full", current, rows, clock.seconds()), int(counted.get["rejected"]))
