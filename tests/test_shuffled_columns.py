@@ -37,6 +37,13 @@ def checked(frames):
         assert "sale_id" in dealt_columns(df) and "customer_name" not in dealt_columns(df)
 
 
+def test_full_load_and_rebuild(spark, written):
+    inputs = tables.warehouse_inputs(spark, SMALL)
+    loads.full_load(spark, *inputs, table="narrow_star")
+    loads.rebuild_by_month(spark, *inputs, table="narrow_months")
+    checked(written)
+
+
 def test_published_versions(spark, monkeypatch, tmp_path):
     frames = []
     monkeypatch.setattr(versions, "_publish_sorted", lambda spark, root, source, wide: frames.append(wide))

@@ -58,7 +58,7 @@ def full_load(spark: SparkSession, sales: DataFrame, customers: DataFrame, produ
     """
     clock = wh.Stopwatch()
     sales, customers, products, dates = _validated(sales, customers, products, dates)
-    wide = denormalize(sales, customers, products, dates, how="inner")
+    wide = wide_for_write(sales, customers, products, dates, "inner", ["year"])
     return _replace_star(spark, wide, clock, database, table, scale_gb, schema_name)
 
 
@@ -76,8 +76,7 @@ def _replace_star(spark: SparkSession, wide: DataFrame, clock: wh.Stopwatch, dat
     target_cols = spark.table(name).columns
     if "update_ts" in target_cols:
         wide = wide.withColumn("update_ts", F.lit(0.0))
-    clustered = wh.cluster_for_write(wide, ["year"]).select(*target_cols)
-    rows = wh.replace_rows(spark, name, clustered, "year")
+    rows = wh.replace_rows(spark, name, wide.select(*target_cols), "year")
     return wh.LoadReport("full", name, rows, clock.seconds(), scale_gb, schema_name)
 
 
@@ -95,7 +94,7 @@ def load_from_csv(spark: SparkSession, folder: str, database: str = wh.DEFAULT_D
     wide = join_on_keys(sales, prefixed(customers, "customer_"), "customer_id", "customer_customer_id")
     wide = join_on_keys(wide, prefixed(products, "product_"), "product_id", "product_product_id")
     wide = join_on_keys(wide, dates, "date_id", "date_id").withColumnRenamed("customer_full_name", "customer_name")
-    return _replace_star(spark, wide.select(*tables.WIDE_COLUMNS), clock, database, table, scale_gb, "star")
+    return _replace_star(spark, wh.cluster_for_write(wide.select(*tables.WIDE_COLUMNS), ["year"]), clock, database, table, scale_gb, "star")
 
 
 def rebuild_by_month(spark: SparkSession, sales: DataFrame, customers: DataFrame,
@@ -112,8 +111,8 @@ def rebuild_by_month(spark: SparkSession, sales: DataFrame, customers: DataFrame
     sales, customers, products, dates = _validated(sales, customers, products, dates)
     wh.ensure_database(spark, database)
     name = wh.qualified(database, table)
-    wide = denormalize(sales, customers, products, dates, how="left")
-    rows = wh.replace_table(spark, name, wh.cluster_for_write(wide, ["year", "month"]), ["year", "month"])
+    wide = wide_for_write(sales, customers, products, dates, "left", ["year", "month"])
+    rows = wh.replace_table(spark, name, wide, ["year", "month"])
     return wh.LoadReport("full", name, rows, clock.seconds(), scale_gb, schema_name)
 
 
@@ -208,10 +207,9 @@ def create_current_table(spark: SparkSession, sales: DataFrame, customers: DataF
     wh.create_wide_table(spark, name, ["year", "month"], "update_ts DOUBLE, rev_id BIGINT")
     base = (distinct_rows(sales.select(*tables.SALE_COLUMNS))
             .withColumn("update_ts", F.lit(0.0)).withColumn("rev_id", F.lit(None).cast("long")))
-    wide = _denormalize_keep(base, customers, products, dates, "left", ("update_ts", "rev_id"))
+    wide = wide_for_write(base, customers, products, dates, "left", ["year", "month"], ("update_ts", "rev_id"))
     cols = spark.table(name).columns
-    rows = wh.write_observed(wh.cluster_for_write(wide, ["year", "month"]).select(*cols),
-                             lambda df: df.write.insertInto(name, overwrite=True))
+    rows = wh.write_observed(wide.select(*cols), lambda df: df.write.insertInto(name, overwrite=True))
     return wh.LoadReport("full", name, rows, clock.seconds())
 
 
