@@ -44,6 +44,16 @@ def test_full_load_and_rebuild(spark, written):
     checked(written)
 
 
+def test_load_from_csv(spark, written, tmp_path):
+    sales, customers, products, dates = tables.warehouse_inputs(spark, SMALL)
+    files = {"sales": sales, "customers": customers.toDF("customer_id", "full_name", "city"),
+             "products": products.toDF("product_id", "category"), "dates": dates}
+    for name, rows in files.items():
+        write_csv(rows, f"{tmp_path}/{name}")
+    loads.load_from_csv(spark, str(tmp_path), table="narrow_csv")
+    checked(written)
+
+
 def test_published_versions(spark, monkeypatch, tmp_path):
     frames = []
     monkeypatch.setattr(versions, "_publish_sorted", lambda spark, root, source, wide: frames.append(wide))

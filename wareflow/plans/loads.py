@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wareflow.operators.dedupe import distinct_rows, latest_by
-from wareflow.operators.joins import denormalize, denormalize_dealt, join_on_keys, prefixed
+from wareflow.operators.joins import denormalize, denormalize_dealt, prefixed
 from wareflow.operators.sampling import exact_sample, sample_size
 from wareflow.plans import warehouse as wh
 from wareflow.plans.load_log import default_log, log_load, read_log
@@ -91,10 +91,11 @@ def load_from_csv(spark: SparkSession, folder: str, database: str = wh.DEFAULT_D
     """
     clock = wh.Stopwatch()
     sales, customers, products, dates = (read_csv(spark, f"{folder}/{name}", schema) for name, schema in CSV_DELIVERY.items())
-    wide = join_on_keys(sales, prefixed(customers, "customer_"), "customer_id", "customer_customer_id")
-    wide = join_on_keys(wide, prefixed(products, "product_"), "product_id", "product_product_id")
-    wide = join_on_keys(wide, dates, "date_id", "date_id").withColumnRenamed("customer_full_name", "customer_name")
-    return _replace_star(spark, wh.cluster_for_write(wide.select(*tables.WIDE_COLUMNS), ["year"]), clock, database, table, scale_gb, "star")
+    customers = prefixed(customers, "customer_").withColumnsRenamed(
+        {"customer_customer_id": "customer_id", "customer_full_name": "customer_name"})
+    products = prefixed(products, "product_").withColumnRenamed("product_product_id", "product_id")
+    wide = wide_for_write(sales, customers, products, dates, "inner", ["year"])
+    return _replace_star(spark, wide, clock, database, table, scale_gb, "star")
 
 
 def rebuild_by_month(spark: SparkSession, sales: DataFrame, customers: DataFrame,
