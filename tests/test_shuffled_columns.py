@@ -44,6 +44,14 @@ def test_full_load_and_rebuild(spark, written):
     checked(written)
 
 
+def test_append(spark, written):
+    sales, *dims = tables.warehouse_inputs(spark, SMALL)
+    loads.rebuild_by_month(spark, sales.limit(0), *dims, table="narrow_appended")
+    written.clear()
+    loads.append_wide(spark, "warehouse.narrow_appended", sales, *dims)
+    checked(written)
+
+
 def test_load_from_csv(spark, written, tmp_path):
     sales, customers, products, dates = tables.warehouse_inputs(spark, SMALL)
     files = {"sales": sales, "customers": customers.toDF("customer_id", "full_name", "city"),

@@ -119,9 +119,8 @@ def rebuild_by_month(spark: SparkSession, sales: DataFrame, customers: DataFrame
 
 def append_wide(spark: SparkSession, name: str, sales: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame) -> int:
     """Append sales as they are, left-joined, to a stored wide table of the same columns; returns the rows written."""
-    wide = denormalize(sales, customers, products, dates, how="left")
-    clustered = wh.cluster_for_write(wide, wh.partition_columns(spark, name)).select(*spark.table(name).columns)
-    return wh.write_observed(clustered, lambda df: df.write.insertInto(name))
+    wide = wide_for_write(sales, customers, products, dates, "left", wh.partition_columns(spark, name))
+    return wh.write_observed(wide.select(*spark.table(name).columns), lambda df: df.write.insertInto(name))
 
 
 def append_rows(spark: SparkSession, name: str, wide_rows: DataFrame, update_ts) -> int:
