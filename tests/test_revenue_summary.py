@@ -66,3 +66,14 @@ def test_all_batches_of_the_delivery(spark, tmp_path):
         summary.apply_revisions(spark, str(tmp_path), revisions.where(F.col("batch_no").between(low, high)), *dims)
     found = summary.read_summary(spark, str(tmp_path))
     assert_rows_match([tuple(r) for r in found.collect()], duck_rows(summary.REVENUE_SUMMARY_SQL, SMALL))
+
+
+def test_a_small_batch_compares_few_stored_sales(spark, tmp_path, monkeypatch):
+    sales, *dims = tables.warehouse_inputs(spark, SMALL)
+    summary.start_summary(spark, str(tmp_path), sales, *dims)
+    batch = (sales.where("sale_id % 1000 = 0").dropDuplicates(["sale_id"])
+             .withColumns({"amount": F.lit(None).cast("decimal(12,2)"), "update_ts": F.lit(9.0), "rev_id": F.col("sale_id")}))
+    latest, seen = summary.latest_by, []
+    monkeypatch.setattr(summary, "latest_by", lambda df, keys, order: ("live" in df.columns and seen.append(df.count())) or latest(df, keys, order))
+    summary.apply_revisions(spark, str(tmp_path), batch, *dims)
+    assert len(seen) == 2 and batch.count() <= min(seen) and max(seen) < 0.25 * sales.count()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wareflow.operators.dedupe import distinct_rows, latest_by
 from wareflow.operators.joins import join_dimension
+from wareflow.operators.key_filter import possible_matches
 from wareflow.plans.loads import INCREMENTAL_UPSERT_SQL
 from wareflow.session import run_scratch
 from wareflow.sources import tables
@@ -107,7 +108,7 @@ def condense_summary(spark: SparkSession, root: str) -> None:
 
 def _changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Sales whose incoming version is later than the stored one: structs ``new`` and ``old`` (null for a new sale)."""
-    touched = stored.join(incoming.select("sale_id"), "sale_id", "left_semi")
+    touched = possible_matches(stored, ["sale_id"], incoming)
     old = latest_by(touched, ["sale_id"], [*VERSION, "live"]).select("sale_id", F.struct(*incoming.columns).alias("old"))
     both = incoming.select("sale_id", F.struct(*incoming.columns).alias("new")).join(old, "sale_id", "left")
     version = {side: F.struct(*[F.col(f"{side}.{c}") for c in VERSION]) for side in ("new", "old")}
@@ -137,7 +138,8 @@ def apply_revisions(spark: SparkSession, root: str, revisions: DataFrame, custom
     """
     parts, part, step = _parts(spark, root), f"batch-{uuid.uuid4().hex[:12]}", _next(spark, root)
     latest = latest_by(revisions.select(*tables.SALE_COLUMNS, *VERSION), ["sale_id"], VERSION)
-    incoming = _with_attributes(latest, customers, products, dates)
+    _with_attributes(latest, customers, products, dates).write.parquet(_path(root, "incoming", part))
+    incoming = spark.read.parquet(_path(root, "incoming", part))
     _changes(_stored_sales(spark, root, parts), incoming).write.parquet(_path(root, "changes", part))
     changes = spark.read.parquet(_path(root, "changes", part))
     elsewhere = ~F.struct("new.year", "new.month").eqNullSafe(F.struct("old.year", "old.month"))
@@ -151,7 +153,10 @@ def apply_revisions(spark: SparkSession, root: str, revisions: DataFrame, custom
     sales = _stored_sales(spark, root, [*parts, part])
     # At most one row per month of the calendar.
     sales = sales.join(F.broadcast(months), _same(sales, months, ["year", "month"]), "left_semi")
-    live = latest_by(sales, ["year", "month", "sale_id"], VERSION).where("live")
+    # A sale may have left its group, so all versions of the groups' sales are compared, and no others.
+    possible_matches(sales, KEYS, lost).select("sale_id").write.parquet(_path(root, "members", part))
+    versions = possible_matches(sales, ["sale_id"], spark.read.parquet(_path(root, "members", part)))
+    live = latest_by(versions, ["year", "month", "sale_id"], VERSION).where("live")
     again = live.join(lost, _same(live, lost), "left_semi").groupBy(*KEYS).agg(F.max("amount").alias("found"))
     done = totals.join(again, _same(totals, again), "left")
     largest = F.when(F.col("lost_max"), F.col("found")).otherwise(F.col("max_amount"))
