@@ -121,3 +121,19 @@ def test_revision_append_matches_duckdb(spark):
 def test_category_revenue_after_upsert(spark):
     out = loads.run_category_revenue_after_upsert(spark, MEDIUM)
     assert_close_rows(rows(out), duck_rows(loads.CATEGORY_REVENUE_AFTER_UPSERT_SQL, MEDIUM))
+
+
+def test_merge_shuffles_only_sales_that_may_have_a_revision(spark, monkeypatch):
+    sales, *dims = tables.warehouse_inputs(spark, MEDIUM)
+    name, seen = f"{wh.DEFAULT_DATABASE}.merged_in_part", []
+    wh.ensure_database(spark)
+    loads.create_current_table(spark, sales, *dims, name)
+    cluster = wh.cluster_for_write
+    monkeypatch.setattr(wh, "cluster_for_write", lambda df, *a: seen.append(df.count()) or cluster(df, *a))
+    revised = (sales.where("sale_id % 500 = 0").dropDuplicates(["sale_id"])
+               .withColumns({"quantity": F.lit(77), "update_ts": F.lit(9.0), "rev_id": F.col("sale_id")}))
+    loads.merge_latest(spark, name, revised, *dims)
+    table, changed = spark.table(name), revised.count()
+    assert changed <= seen[0] < 0.1 * table.count()
+    assert table.count() == sales.select("sale_id").distinct().count()
+    assert table.where("quantity = 77 and update_ts = 9").count() == changed

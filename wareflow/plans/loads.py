@@ -14,7 +14,6 @@
 from __future__ import annotations
 
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from pyspark.sql import types as T
 
 from wareflow.operators.dedupe import distinct_rows, latest_by
 from wareflow.operators.joins import denormalize, denormalize_dealt, prefixed
+from wareflow.operators.key_filter import possible_matches, split_by_keys
 from wareflow.operators.sampling import exact_sample, sample_size
 from wareflow.plans import warehouse as wh
 from wareflow.plans.load_log import default_log, log_load, read_log
@@ -228,11 +228,12 @@ def merge_latest(spark: SparkSession, name: str, revisions: DataFrame, customers
 
     Only partitions holding an old or a new version of a revised sale are
     rewritten (dynamic partition overwrite); partitions left without rows
-    are dropped.  One outer join of those partitions with the revisions picks
-    the later version of every sale.  The result is clustered into a staging
-    table, which cuts the lineage to the table being overwritten, and copied
-    from there without another shuffle.  Rerunning with the same revisions
-    changes nothing, and after a stop at any point it completes the merge.
+    are dropped.  Only sales that may have a revision are shuffled, and an outer
+    join with the revisions picks the later version of each; all others go from
+    their old files straight into new ones.  So a partition may gain a file with
+    every merge, which :func:`wareflow.plans.compaction.compact` puts together.
+    Rerunning with the same revisions changes nothing, and after a stop it
+    completes the merge.
     """
     clock = wh.Stopwatch()
     checkpoint_root(spark)
@@ -241,7 +242,8 @@ def merge_latest(spark: SparkSession, name: str, revisions: DataFrame, customers
     cols = current.columns
     incoming = _latest(revisions.select(*tables.SALE_COLUMNS, "update_ts", "rev_id"))
     incoming = _denormalize_keep(incoming, customers, products, dates, "left", ("update_ts", "rev_id")).checkpoint()
-    old = current.select("sale_id", *parts).join(incoming.select("sale_id"), "sale_id", "left_semi")
+    places = possible_matches(current.select("sale_id", *parts), ["sale_id"], incoming)
+    old = places.join(incoming.select("sale_id"), "sale_id", "left_semi")
     affected = [tuple(r) for r in old.select(*parts).unionByName(incoming.select(*parts)).distinct().collect()]
     if not affected:
         return wh.LoadReport("upsert", name, 0, clock.seconds())
@@ -250,7 +252,8 @@ def merge_latest(spark: SparkSession, name: str, revisions: DataFrame, customers
         rest = [F.col(f"{row}.{c}") for c in cols if c not in ("update_ts", "rev_id")]
         return F.struct(F.col(f"{row}.update_ts"), F.coalesce(f"{row}.rev_id", F.lit(-1)), *rest)
 
-    stored = current.where(_partition_filter(affected)).select("sale_id", F.struct(*cols).alias("stored"))
+    stored, unchanged = split_by_keys(current.where(_partition_filter(affected)), ["sale_id"], incoming)
+    stored = stored.select("sale_id", F.struct(*cols).alias("stored"))
     revised = incoming.select("sale_id", F.struct(*cols).alias("revised"))
     later = F.col("stored").isNull() | (F.col("revised").isNotNull() & (version("revised") > version("stored")))
     merged = (stored.join(revised, "sale_id", "full")
@@ -258,19 +261,7 @@ def merge_latest(spark: SparkSession, name: str, revisions: DataFrame, customers
     # An interrupted merge can leave a moved sale in both its months; its latest version stays.
     latest_first = Window.partitionBy("sale_id").orderBy(F.desc("row.update_ts"), F.desc_nulls_last("row.rev_id"))
     merged = merged.withColumn("place", F.row_number().over(latest_first)).where("place = 1").select("row.*")
-    staging = f"{name}_staging_{uuid.uuid4().hex[:10]}"
-    try:
-        wh.cluster_for_write(merged, parts).write.format("parquet").saveAsTable(staging)
-        staged = spark.table(staging)
-        present = {tuple(r) for r in staged.select(*parts).distinct().collect()}
-        with wh.overwrite_mode(spark, "dynamic"):
-            rows = wh.write_observed(staged.select(*cols).sortWithinPartitions(*parts, *wh.SORT_KEY),
-                                     lambda df: df.write.insertInto(name, overwrite=True))
-        for year, month in affected:
-            if (year, month) not in present:
-                wh.drop_partition(spark, name, year=year, month=month)
-    finally:
-        wh.drop_table(spark, staging)
+    rows = wh.rewrite_partitions(spark, name, wh.cluster_for_write(merged.select(*cols), parts).union(unchanged), parts, affected)
     return wh.LoadReport("upsert", name, rows, clock.seconds())
 
 

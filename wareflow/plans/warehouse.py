@@ -102,11 +102,9 @@ def sort_for_write(df: DataFrame, partition_cols: list[str], sort_key: list[str]
 
 
 @contextlib.contextmanager
-def overwrite_mode(spark: SparkSession, mode: str):
-    """Temporarily set how ``INSERT OVERWRITE`` treats partitions."""
-    key = "spark.sql.sources.partitionOverwriteMode"
+def _setting(spark: SparkSession, key: str, value: str):
     previous = spark.conf.get(key, None)
-    spark.conf.set(key, mode)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
@@ -116,6 +114,16 @@ def overwrite_mode(spark: SparkSession, mode: str):
             spark.conf.set(key, previous)
 
 
+def overwrite_mode(spark: SparkSession, mode: str):
+    """Temporarily set how ``INSERT OVERWRITE`` treats partitions."""
+    return _setting(spark, "spark.sql.sources.partitionOverwriteMode", mode)
+
+
+def unsorted_writes(spark: SparkSession, partitions: int = 100):
+    """Temporarily let a task write up to so many table partitions side by side instead of sorting its rows by them."""
+    return _setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(partitions))
+
+
 @dataclass
 class LoadReport:
     """Outcome of one load: what was loaded, how long it took, and how fast."""
@@ -184,6 +192,24 @@ def replace_rows(spark: SparkSession, name: str, df: DataFrame, column: str) ->
     return int(written.get["rows"])
 
 
+def rewrite_partitions(spark: SparkSession, name: str, df: DataFrame, columns: list[str], old: list[tuple]) -> int:
+    """Replace the partitions ``old`` (values of ``columns``) of a table by ``df``; returns the rows written.
+
+    ``df`` may read the table itself: new files take the place of old ones when all are
+    written.  Partitions without a row in ``df`` are dropped.
+    """
+    written = Observation()
+    place = F.struct(*columns)
+    counts = [F.count(F.when(place.eqNullSafe(F.struct(*[F.lit(v).cast("int").alias(c) for c, v in zip(columns, values)])), 1)).alias(f"old_{i}")
+              for i, values in enumerate(old)]
+    with overwrite_mode(spark, "dynamic"), unsorted_writes(spark):
+        df.observe(written, F.count(F.lit(1)).alias("rows"), *counts).write.insertInto(name, overwrite=True)
+    for i, values in enumerate(old):
+        if not written.get[f"old_{i}"]:
+            drop_partition(spark, name, **dict(zip(columns, values)))
+    return int(written.get["rows"])
+
+
 def replace_table(spark: SparkSession, name: str, df: DataFrame, partition_cols: list[str]) -> int:
     """Write ``df`` as a new table that takes over ``name`` once it is complete; returns the rows written.
 
