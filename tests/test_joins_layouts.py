@@ -172,3 +172,20 @@ def test_layout_views_spread_a_hot_customer(spark, shuffle_joins, layout):
     stored = spark.table(f"warehouse.hot_{layout}_fact_sales")
     named = stored.join(spark.table(f"warehouse.hot_{layout}_customers"), ["customer_id", layouts.SALT], "left")
     assert largest_task(named) < 0.1 * 60_000
+
+
+@pytest.mark.parametrize("layout", ["snowflake", "normalized"])
+def test_counting_a_layout_joins_nothing(spark, layout):
+    sales, customers, products, dates = tables.warehouse_inputs(spark, SMALL)
+    view = layouts.store_layout(spark, layout, sales, customers, products, dates, prefix="counted")
+    count = suite.sales_count(spark.table(view))
+    assert "Join" not in count._jdf.queryExecution().optimizedPlan().toString()
+    assert count.first()[0] == sales.count()
+
+
+def test_layout_keeps_rows_of_repeated_dimension_keys(spark):
+    sales, customers, products, dates = tables.warehouse_inputs(spark, SMALL)
+    twice = products.union(products)
+    view = spark.table(layouts.store_snowflake(spark, sales, customers, twice, dates, prefix="repeated"))
+    matched = sales.join(products, "product_id", "left_semi").count()
+    assert suite.sales_count(view).first()[0] == sales.count() + matched

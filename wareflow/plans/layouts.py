@@ -43,6 +43,19 @@ def _store_sales_and_customers(sales: DataFrame, customers: DataFrame, fact_name
     _save(repeat_dimension(customers, "customer_id", hot, SALT), customer_name)
 
 
+def _by_key(spark: SparkSession, table: str, *keys: str) -> str:
+    """A stored dimension as a view joins it: grouped by its key, if that is unique.
+
+    The grouping changes no row.  It shows the optimizer that the left join can't add
+    any, so a query that reads none of the dimension's columns goes without the join.
+    """
+    stored = spark.table(table)
+    if not stored.dropna(subset=list(keys)).groupBy(*keys).count().where("count > 1").isEmpty():
+        return table
+    rest = [f"any_value({c}) AS {c}" for c in stored.columns if c not in keys]
+    return f"(SELECT {', '.join([*keys, *rest])} FROM {table} GROUP BY {', '.join(keys)})"
+
+
 def store_snowflake(spark: SparkSession, sales: DataFrame, customers: DataFrame, products: DataFrame,
                     dates: DataFrame, database: str = wh.DEFAULT_DATABASE,
                     prefix: str = "snowflake") -> str:
@@ -59,9 +72,9 @@ def store_snowflake(spark: SparkSession, sales: DataFrame, customers: DataFrame,
         SELECT f.sale_id, f.customer_id, c.customer_name, c.customer_city, f.product_id,
                p.product_category, f.date_id, d.year, d.month, f.quantity, f.amount
         FROM {q('fact_sales')} f
-        LEFT JOIN {q('customers')} c ON f.customer_id = c.customer_id AND f.{SALT} = c.{SALT}
-        LEFT JOIN {q('products')} p ON f.product_id = p.product_id
-        LEFT JOIN {q('dates')} d ON f.date_id = d.date_id""")
+        LEFT JOIN {_by_key(spark, q('customers'), 'customer_id', SALT)} c ON f.customer_id = c.customer_id AND f.{SALT} = c.{SALT}
+        LEFT JOIN {_by_key(spark, q('products'), 'product_id')} p ON f.product_id = p.product_id
+        LEFT JOIN {_by_key(spark, q('dates'), 'date_id')} d ON f.date_id = d.date_id""")
     return view
 
 
@@ -104,11 +117,11 @@ def store_normalized(spark: SparkSession, sales: DataFrame, customers: DataFrame
         SELECT f.sale_id, f.customer_id, c.customer_name, ci.customer_city, f.product_id,
                ca.product_category, f.date_id, d.year, d.month, f.quantity, f.amount
         FROM {q('fact_sales')} f
-        LEFT JOIN {q('customers')} c ON f.customer_id = c.customer_id AND f.{SALT} = c.{SALT}
-        LEFT JOIN {q('cities')} ci ON c.city_id = ci.city_id
-        LEFT JOIN {q('products')} p ON f.product_id = p.product_id
-        LEFT JOIN {q('categories')} ca ON p.category_id = ca.category_id
-        LEFT JOIN {q('dates')} d ON f.date_id = d.date_id""")
+        LEFT JOIN {_by_key(spark, q('customers'), 'customer_id', SALT)} c ON f.customer_id = c.customer_id AND f.{SALT} = c.{SALT}
+        LEFT JOIN {_by_key(spark, q('cities'), 'city_id')} ci ON c.city_id = ci.city_id
+        LEFT JOIN {_by_key(spark, q('products'), 'product_id')} p ON f.product_id = p.product_id
+        LEFT JOIN {_by_key(spark, q('categories'), 'category_id')} ca ON p.category_id = ca.category_id
+        LEFT JOIN {_by_key(spark, q('dates'), 'date_id')} d ON f.date_id = d.date_id""")
     return view
 
 
