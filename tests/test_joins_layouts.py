@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import MEDIUM, SMALL, assert_close_rows, duck_rows
 from wareflow.operators import generate
-from wareflow.operators.joins import denormalize, hot_keys, salted_join
+from wareflow.operators.joins import denormalize, denormalize_dealt, hot_keys, salted_join
 from wareflow.plans import layouts, loads, suite
 from wareflow.sources import tables
 
@@ -189,3 +189,11 @@ def test_layout_keeps_rows_of_repeated_dimension_keys(spark):
     view = spark.table(layouts.store_snowflake(spark, sales, customers, twice, dates, prefix="repeated"))
     matched = sales.join(products, "product_id", "left_semi").count()
     assert suite.sales_count(view).first()[0] == sales.count() + matched
+
+
+def test_current_table_shuffles_sales_once(spark):
+    sales, *dims = tables.warehouse_inputs(spark, SMALL)
+    current = denormalize_dealt(sales.union(sales), *dims, "left", ["year", "month"], distinct=True)
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert_close_rows(rows(current), rows(denormalize(sales.distinct(), *dims, how="left")))

@@ -18,6 +18,8 @@ from wareflow.sources.tables import SALE_COLUMNS, WIDE_COLUMNS
 # calendar dimensions sit far below it; the customer dimension grows with
 # the data and moves to the salted shuffle join beyond it.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# Tasks that share the sales of one table partition where copies must meet.
+SALE_GROUPS = 4
 
 
 def checked_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame | None:
@@ -122,11 +124,14 @@ def denormalize(sales: DataFrame, customers: DataFrame, products: DataFrame,
 
 
 def denormalize_dealt(sales: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame, how: str,
-                      parts: list[str], keep: tuple[str, ...] = (), max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                      parts: list[str], keep: tuple[str, ...] = (), max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                      distinct: bool = False) -> DataFrame:
     """The rows of :func:`denormalize`, and the columns ``keep``, dealt out to the table partitions ``parts`` for a write.
 
     Rows are shuffled while they hold only keys and numbers; the names of dimensions
     small enough to broadcast are attached behind the shuffle, which more than halves it.
+    With ``distinct`` copies of a row collapse there too: they meet in one task, as they
+    belong to the same table partition and the same of its ``SALE_GROUPS`` groups of sales.
     """
     rows, small = sales.select(*SALE_COLUMNS, *keep), {}
     for key, dim in [("customer_id", customers.select("customer_id", "customer_name", "customer_city")),
@@ -135,7 +140,11 @@ def denormalize_dealt(sales: DataFrame, customers: DataFrame, products: DataFram
         if small[key] is None:
             rows = join_dimension(rows, dim, key, how, 0)
     rows = join_dimension(rows, dates.select("date_id", "year", "month"), "date_id", how, max_broadcast_rows)
-    rows = rows.hint("rebalance", *parts)
+    if distinct:
+        group = F.pmod(F.xxhash64("sale_id"), F.lit(SALE_GROUPS))
+        rows = rows.withColumn("_group", group).repartition(*parts, "_group").dropDuplicates()
+    else:
+        rows = rows.hint("rebalance", *parts)
     for key, dim in small.items():
         rows = rows if dim is None else rows.join(dim, key, how)
     return rows.select(*WIDE_COLUMNS, *keep)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wareflow.operators.dedupe import distinct_rows, latest_by
+from wareflow.operators.dedupe import latest_by
 from wareflow.operators.joins import denormalize, denormalize_dealt, prefixed
 from wareflow.operators.key_filter import possible_matches, split_by_keys
 from wareflow.operators.sampling import exact_sample, sample_size
@@ -63,9 +63,9 @@ def full_load(spark: SparkSession, sales: DataFrame, customers: DataFrame, produ
 
 
 def wide_for_write(sales: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame, how: str,
-                   parts: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+                   parts: list[str], keep: tuple[str, ...] = (), distinct: bool = False) -> DataFrame:
     """Denormalised sales and the columns ``keep``, dealt out to the table partitions ``parts`` and sorted."""
-    return wh.sort_for_write(denormalize_dealt(sales, customers, products, dates, how, parts, keep), parts)
+    return wh.sort_for_write(denormalize_dealt(sales, customers, products, dates, how, parts, keep, distinct=distinct), parts)
 
 
 def _replace_star(spark: SparkSession, wide: DataFrame, clock: wh.Stopwatch, database: str, table: str,
@@ -205,9 +205,9 @@ def create_current_table(spark: SparkSession, sales: DataFrame, customers: DataF
     clock = wh.Stopwatch()
     wh.drop_table(spark, name)
     wh.create_wide_table(spark, name, ["year", "month"], "update_ts DOUBLE, rev_id BIGINT")
-    base = (distinct_rows(sales.select(*tables.SALE_COLUMNS))
+    base = (sales.select(*tables.SALE_COLUMNS)
             .withColumn("update_ts", F.lit(0.0)).withColumn("rev_id", F.lit(None).cast("long")))
-    wide = wide_for_write(base, customers, products, dates, "left", ["year", "month"], ("update_ts", "rev_id"))
+    wide = wide_for_write(base, customers, products, dates, "left", ["year", "month"], ("update_ts", "rev_id"), distinct=True)
     cols = spark.table(name).columns
     rows = wh.write_observed(wide.select(*cols), lambda df: df.write.insertInto(name, overwrite=True))
     return wh.LoadReport("full", name, rows, clock.seconds())
