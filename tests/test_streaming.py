@@ -55,6 +55,15 @@ def test_sales_to_wide_survives_restart(spark, tmp_path):
                       duck_rows(loads.REBUILD_BY_MONTH_SQL, SMALL))
 
 
+def test_sales_to_wide_gathers_months(spark, tmp_path):
+    folder, files = split_source(spark, tmp_path, "sale_records", 4)
+    feed(files, folder, "sale_records", 4)
+    out = tmp_path / "wide"
+    jobs.sales_to_wide(spark, str(folder), str(out), str(tmp_path / "ck"))
+    months = [month for month in out.glob("year=*/month=*")]
+    assert len(months) > 12 and all(len(list(month.glob("*.parquet"))) == 1 for month in months)
+
+
 def test_monthly_revenue_counts_resent_sales_once(spark, tmp_path):
     folder, files = split_source(spark, tmp_path, "sale_records", 3)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")

@@ -73,9 +73,14 @@ def join_static(stream: DataFrame, dim: DataFrame, key: str, how: str = "left",
 
 def denormalize_stream(stream: DataFrame, customers: DataFrame, products: DataFrame,
                        dates: DataFrame) -> DataFrame:
-    wide = join_static(stream, customers.select("customer_id", "customer_name", "customer_city"), "customer_id")
+    """The wide form of arriving sales, dealt out by month for a write.
+
+    Without that, one task would write all sales of an input file, however large, and
+    every task a file for every month.  Names are attached behind the shuffle.
+    """
+    wide = join_static(stream, dates.select("date_id", "year", "month"), "date_id").hint("rebalance", "year", "month")
+    wide = join_static(wide, customers.select("customer_id", "customer_name", "customer_city"), "customer_id")
     wide = join_static(wide, products.select("product_id", "product_category"), "product_id")
-    wide = join_static(wide, dates.select("date_id", "year", "month"), "date_id")
     return wide.select(*tables.WIDE_COLUMNS)
 
 
