@@ -5,9 +5,11 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import MEDIUM, assert_close_rows, assert_rows_match, duck_rows
 from tests.fixtures import warehouse_frames, write_warehouse_dir
+from wareflow.functions.numeric import money_sum
 from wareflow.operators.joins import denormalize
 from wareflow.plans import suite
 
@@ -86,3 +88,19 @@ def test_raw_jobs_on_hand_sized_folder(spark, tmp_path):
                       [(2019, 2019, Decimal("400")), (2023, 2023, Decimal("210"))])
     top = suite.run_top_customers_by_revenue(spark, folder, 2).collect()
     assert [(r[0], r[2], r[3]) for r in top] == [(2, 2, Decimal("1000.00")), (3, 1, Decimal("900.00"))]
+
+
+def test_money_sum_is_exact_for_any_amount(spark):
+    # Amounts made up for the test: short and long ones, of both signs, and nulls.
+    amounts = ["999999.99", "1000000.00", "9999999999.99", "-9999999999.99", "-1000000.01", "-0.01", "0.07", None]
+    data = [(i % 3, None if a is None else Decimal(a)) for i, a in enumerate(amounts * 3)] + [(9, None)]
+    df = spark.createDataFrame(data, "k int, amount decimal(12,2)")
+    found = df.groupBy("k").agg(money_sum("amount").alias("total"), F.sum("amount").alias("plain"))
+    assert found.schema["total"].dataType == found.schema["plain"].dataType
+    assert all(r["total"] == r["plain"] for r in found.collect())
+
+
+def test_revenue_is_summed_in_longs(spark):
+    sales, *dims = warehouse_frames(spark)
+    plan = suite.category_revenue(denormalize(sales, *dims))._jdf.queryExecution().optimizedPlan().toString()
+    assert "sum(UnscaledValue(" in plan and "sum(amount" not in plan

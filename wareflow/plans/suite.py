@@ -20,12 +20,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wareflow.functions.numeric import money_literal, zero_money
+from wareflow.functions.numeric import money_literal, money_sum, zero_money
 from wareflow.operators.joins import join_dimension
 from wareflow.session import checkpoint_root
 from wareflow.sources import tables
 
-MONEY_SUM = "decimal(22,2)"
 
 
 # ---------------------------------------------------------------- wide forms
@@ -38,7 +37,7 @@ def sales_count(wide: DataFrame) -> DataFrame:
 def year_revenue(wide: DataFrame, year: int = 2023) -> DataFrame:
     """Exact revenue of one year; 0.00 when nothing qualifies."""
     return (wide.where(F.col("year") == year)
-            .agg(F.coalesce(F.sum("amount"), zero_money()).cast(MONEY_SUM).alias("revenue")))
+            .agg(F.coalesce(money_sum("amount"), zero_money()).alias("revenue")))
 
 
 def max_sale(wide: DataFrame) -> DataFrame:
@@ -49,12 +48,12 @@ def max_sale(wide: DataFrame) -> DataFrame:
 
 def category_revenue(wide: DataFrame) -> DataFrame:
     """Revenue per product category, text compared as stored, null a group."""
-    return wide.groupBy("product_category").agg(F.sum("amount").cast(MONEY_SUM).alias("revenue"))
+    return wide.groupBy("product_category").agg(money_sum("amount").alias("revenue"))
 
 
 def monthly_revenue(wide: DataFrame) -> DataFrame:
     """Revenue per (year, month) in date order, the null month last."""
-    return (wide.groupBy("year", "month").agg(F.sum("amount").cast(MONEY_SUM).alias("revenue"))
+    return (wide.groupBy("year", "month").agg(money_sum("amount").alias("revenue"))
             .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month")))
 
 
@@ -67,7 +66,7 @@ def _cities_over(per_city: DataFrame, threshold) -> DataFrame:
 
 def high_value_cities(wide: DataFrame, threshold=500) -> DataFrame:
     """Cities whose mean sale amount is strictly above ``threshold``."""
-    per_city = wide.groupBy("customer_city").agg(F.sum("amount").alias("total"),
+    per_city = wide.groupBy("customer_city").agg(money_sum("amount").alias("total"),
                                                  F.count("amount").alias("n"))
     return _cities_over(per_city, threshold)
 
@@ -75,7 +74,7 @@ def high_value_cities(wide: DataFrame, threshold=500) -> DataFrame:
 def top_year_category(wide: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` (year, category) groups with the largest revenue."""
     return (wide.groupBy("year", "product_category")
-            .agg(F.sum("amount").cast(MONEY_SUM).alias("revenue"))
+            .agg(money_sum("amount").alias("revenue"))
             .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("year"),
                      F.asc_nulls_last("product_category"))
             .limit(k))
@@ -90,7 +89,7 @@ def yoy_revenue(wide: DataFrame) -> DataFrame:
     is null still counts as present.
     """
     totals = (wide.where(F.col("year").isNotNull())
-              .groupBy("year").agg(F.sum("amount").cast(MONEY_SUM).alias("total")))
+              .groupBy("year").agg(money_sum("amount").alias("total")))
     prior_year = Window.partitionBy(F.lit(0)).orderBy("year").rangeBetween(-1, -1)
     with_prior = totals.select("year", "total",
                                F.count(F.lit(1)).over(prior_year).alias("_has_prior"),
@@ -106,7 +105,7 @@ def top_customers_by_revenue(wide: DataFrame, k: int = 10) -> DataFrame:
             .groupBy("customer_id")
             .agg(F.max("customer_name").alias("customer_name"),
                  F.count(F.lit(1)).alias("n_sales"),
-                 F.sum("amount").cast(MONEY_SUM).alias("revenue"))
+                 money_sum("amount").alias("revenue"))
             .orderBy(F.desc_nulls_last("revenue"), F.asc("customer_id"))
             .limit(k))
 
@@ -180,7 +179,7 @@ def _per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     row per sale to one per customer, and hot customers cannot skew it.
     """
     return (_sales(spark, data_dir).groupBy("customer_id")
-            .agg(F.sum("amount").alias("total"), F.count("amount").alias("n"),
+            .agg(money_sum("amount").alias("total"), F.count("amount").alias("n"),
                  F.count(F.lit(1)).alias("n_rows")))
 
 
@@ -210,7 +209,7 @@ def run_top_customers_by_revenue(spark: SparkSession, data_dir: str, k: int = 10
     per_customer = (_sales(spark, data_dir).where(F.col("customer_id").isNotNull())
                     .groupBy("customer_id")
                     .agg(F.count(F.lit(1)).alias("n_sales"),
-                         F.sum("amount").cast(MONEY_SUM).alias("revenue")))
+                         money_sum("amount").alias("revenue")))
     checkpoint_root(spark)
     # Both joins below read the k stored winners, so the sales are aggregated once.
     top = per_customer.orderBy(F.desc_nulls_last("revenue"), F.asc("customer_id")).limit(k).checkpoint()
