@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import pytest
 
@@ -51,3 +52,26 @@ def test_nothing_to_learn(spark):
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
     assert {r["predicted"] for r in toxicity.score_documents(docs, labels).collect()} == {0}
     assert toxicity.score_documents(docs.limit(0), labels).collect() == []
+
+
+def test_long_texts_are_learned_from(spark):
+    # Made up: the insult stands in long texts only, apart from those whose labels aren't learned from.
+    rnd = random.Random(3)
+    rows = []
+    for key in range(600):
+        toxic, held = key % 4 == 0, zlib.crc32(str(key).encode()) % 5 == 0
+        words = ["".join(rnd.choices(SYLLABLES["aa"], k=3)) for _ in range(2500 if toxic and not held else 40)]
+        rows.append((key, " ".join([*words[:20], *["zworgik"] * toxic, *words[20:]]), "aa", int(toxic), held))
+    docs = spark.createDataFrame([r[:3] for r in rows], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(r[0], r[3]) for r in rows], "doc_id long, toxic int")
+    found = {r["doc_id"]: r["predicted"] for r in toxicity.score_documents(docs, labels).collect()}
+    assert {found[r[0]] == r[3] for r in rows if r[4]} == {True}
+
+
+def test_thresholds_and_training_do_not_depend_on_partitions(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "PART_TEXTS", 300)
+    rows = list(made_up(2, 1000))
+    docs = spark.createDataFrame([r[:3] for r in rows], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(r[0], r[3]) for r in rows], "doc_id long, toxic int")
+    one, other = ({r["doc_id"]: r["score"] for r in toxicity.score_documents(docs.repartition(n), labels).collect()} for n in (2, 7))
+    assert one == other and sum((one[r[0]] >= 0.5) == r[3] for r in rows) >= 0.98 * len(rows)
